@@ -16,7 +16,10 @@ from lendwise.functions.parsing import normalize_nulls
 from lendwise.operators import evaluation as ev
 from lendwise.operators import features as fx
 from lendwise.operators import integrity as ig
+from lendwise.operators import model as md
+from lendwise.operators import stats as st
 from lendwise.operators import typing as ty
+from lendwise.session import materialize, run_dir
 from lendwise.sources.tables import raw_applications, raw_instalments, stored_scores
 
 
@@ -184,3 +187,104 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support of the stored scores at a cutoff of 0.5."""
     return ev.classification_report(ev.threshold_predict(pd_scores_view(spark, data_dir)))
+
+
+# --- model -----------------------------------------------------------------
+
+
+def fit_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole modelling dataset, checkpointed so every statistic pass reads it once."""
+    return materialize(model_dataset(spark, data_dir))
+
+
+def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role and block position of every modelling column."""
+    return md.feature_roles(model_dataset(spark, data_dir))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reproducible, class-preserving 75/25 split of the modelling rows."""
+    return md.stratified_split(model_dataset(spark, data_dir)).select("loan_id", "default_flag", "is_test")
+
+
+def _numeric_features(fit: DataFrame) -> list[str]:
+    return md.column_roles(fit.schema)[0]
+
+
+def _categorical_features(fit: DataFrame) -> list[str]:
+    return md.column_roles(fit.schema)[1]
+
+
+def numeric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median of every numeric feature over the modelling rows."""
+    fit = fit_set(spark, data_dir)
+    return st.exact_medians(fit, _numeric_features(fit))
+
+
+def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median estimate of every numeric feature, rank error within 0.1%."""
+    fit = model_dataset(spark, data_dir)
+    return st.approx_medians(fit, _numeric_features(fit))
+
+
+def numeric_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population standard deviation of every median-imputed numeric feature (1 if constant)."""
+    fit = fit_set(spark, data_dir)
+    medians = st.medians_dict(st.exact_medians(fit, _numeric_features(fit)))
+    return st.population_scales(fit, medians)
+
+
+def category_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent value of every categorical feature."""
+    fit = model_dataset(spark, data_dir)
+    return st.category_modes(fit, _categorical_features(fit))
+
+
+def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted one-hot levels of every categorical feature, after mode imputation."""
+    fit = fit_set(spark, data_dir)
+    modes = st.modes_dict(st.category_modes(fit, _categorical_features(fit)))
+    return st.category_levels(fit, modes)
+
+
+def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balanced class weights of the modelling rows."""
+    return md.class_weights(model_dataset(spark, data_dir))
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature vector of every modelling row."""
+    fit = fit_set(spark, data_dir)
+    return md.feature_matrix(fit, md.fit_preprocessing(fit))
+
+
+def train_pd_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the class-balanced logistic regression fitted on all modelling rows."""
+    fit = fit_set(spark, data_dir)
+    return md.train_pd_model(fit).coefficients(spark)
+
+
+def score_all_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of default of every modelling row from the model fitted on all rows."""
+    fit = fit_set(spark, data_dir)
+    return md.train_pd_model(fit).score(fit)
+
+
+def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from the fitted model after saving it and reloading it in a separate session."""
+    fit = fit_set(spark, data_dir)
+    model = md.train_pd_model(fit)
+    path = run_dir(spark, "pd-model")
+    md.save_model(model, path)
+    other = spark.newSession()
+    reloaded = md.load_model(path)
+    return md.score_with(reloaded, model_dataset(other, data_dir))
+
+
+def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the model fitted on the training split, measured on the holdout split."""
+    split = materialize(md.stratified_split(model_dataset(spark, data_dir)))
+    train = split.where(~F.col("is_test")).drop("is_test")
+    test = split.where(F.col("is_test")).drop("is_test")
+    model = md.train_pd_model(train)
+    return ev.holdout_metrics(model.score(test).join(test.select("loan_id", "default_flag"), "loan_id"))

@@ -227,3 +227,50 @@ SELECT CASE WHEN n_pos > 0 AND n_neg > 0 THEN CAST(s AS DOUBLE) / (n_pos * n_neg
   CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg
 FROM c, credit
 """
+
+
+HOLDOUT_METRICS = [
+    "auc",
+    "accuracy",
+    "precision_1",
+    "recall_1",
+    "f1_1",
+    "precision_0",
+    "recall_0",
+    "f1_0",
+    "weighted_f1",
+    "tn",
+    "fp",
+    "fn",
+    "tp",
+    "n_test",
+]
+
+
+def holdout_metrics(scored: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """One row per metric of scored holdout rows: AUC, threshold metrics and confusion counts."""
+    preds = threshold_predict(scored, cutoff)
+    counts = confusion_counts(preds)
+    report = classification_report_from_counts(counts)
+    auc = roc_auc(scored)
+    r = {row["label"]: row for row in report.collect()}
+    c = counts.first()
+    a = auc.first()["auc"]
+    values = {
+        "auc": a,
+        "accuracy": r["accuracy"]["f1"],
+        "precision_1": r["1"]["precision"],
+        "recall_1": r["1"]["recall"],
+        "f1_1": r["1"]["f1"],
+        "precision_0": r["0"]["precision"],
+        "recall_0": r["0"]["recall"],
+        "f1_0": r["0"]["f1"],
+        "weighted_f1": r["weighted avg"]["f1"],
+        "tn": c["tn"],
+        "fp": c["fp"],
+        "fn": c["fn"],
+        "tp": c["tp"],
+        "n_test": c["tn"] + c["fp"] + c["fn"] + c["tp"],
+    }
+    rows = [(m, None if values[m] is None else float(values[m])) for m in HOLDOUT_METRICS]
+    return scored.sparkSession.createDataFrame(rows, "metric string, value double")
