@@ -19,7 +19,11 @@ from lendwise.operators import integrity as ig
 from lendwise.operators import model as md
 from lendwise.operators import stats as st
 from lendwise.operators import typing as ty
+from lendwise.plans import scoring as sc
+from lendwise.plans import warehouse as wh
 from lendwise.session import materialize, run_dir
+from lendwise.sources.files import export_csv, read_export
+from lendwise.sources.store import Store
 from lendwise.sources.tables import raw_applications, raw_instalments, stored_scores
 
 
@@ -288,3 +292,67 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     test = split.where(F.col("is_test")).drop("is_test")
     model = md.train_pd_model(train)
     return ev.holdout_metrics(model.score(test).join(test.select("loan_id", "default_flag"), "loan_id"))
+
+
+# --- warehouse, publishing and the scoring run ------------------------------
+
+
+def new_store(spark: SparkSession, name: str = "warehouse") -> Store:
+    """An empty store in a fresh run folder, with namespaces private to this run."""
+    path = run_dir(spark, name)
+    return Store(spark, path, prefix=f"{name}_{path.rsplit('-', 1)[-1]}_")
+
+
+def counts_frame(spark: SparkSession, counts: dict[str, int], added: dict[str, int] | None = None) -> DataFrame:
+    if added is None:
+        return spark.createDataFrame(list(counts.items()), "table_name string, n_rows bigint")
+    rows = [(t, added[t], counts[t]) for t in counts]
+    return spark.createDataFrame(rows, "table_name string, n_added bigint, n_rows bigint")
+
+
+def build_into(store: Store, spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Build the warehouse of ``store`` from the raw tables of ``data_dir``."""
+    return wh.build_warehouse(store, raw_applications(spark, data_dir), raw_instalments(spark, data_dir))
+
+
+def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored row counts of clients, loans and payments after a build into an empty store."""
+    store = new_store(spark)
+    build_into(store, spark, data_dir)
+    return counts_frame(spark, wh.table_counts(store))
+
+
+def risk_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the four published risk views over a freshly built warehouse."""
+    store = new_store(spark)
+    build_into(store, spark, data_dir)
+    sc.refresh_scores(store, stored_scores(spark, data_dir))
+    wh.publish_views(store)
+    rows = [(v, spark.table(v).count()) for v in wh.RISK_VIEWS]
+    return spark.createDataFrame(rows, "view_name string, n_rows bigint")
+
+
+def score_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored score table after replacing it with the validated stored scores."""
+    store = new_store(spark)
+    sc.refresh_scores(store, stored_scores(spark, data_dir))
+    return store.table(wh.SCORES)
+
+
+def scored_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored modelling dataset written as a headed CSV folder and read back."""
+    path = run_dir(spark, "scored-export")
+    rows = sc.scored_dataset(model_dataset(spark, data_dir), stored_scores(spark, data_dir))
+    export_csv(rows, path)
+    return read_export(spark, path, sc.SCORED_EXPORT_SCHEMA)
+
+
+def pd_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored score table after a full scoring run over a freshly built warehouse."""
+    store = new_store(spark)
+    build_into(store, spark, data_dir)
+    dataset = spark.table("model_dataset")
+    run = sc.pd_training_run(
+        store, dataset, run_dir(spark, "pd-model"), run_dir(spark, "scored-export")
+    )
+    return run.scores
