@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lendwise.operators.features import PD_SCORES_SQL
+from lendwise.session import materialize
 
 DEFAULT_CUTOFF = 0.5
 # Range buckets used to spread the distinct scores of the exact AUC over tasks.
@@ -248,7 +249,11 @@ HOLDOUT_METRICS = [
 
 
 def holdout_metrics(scored: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """One row per metric of scored holdout rows: AUC, threshold metrics and confusion counts."""
+    """One row per metric of scored holdout rows: AUC, threshold metrics and confusion counts.
+
+    The scored rows are materialised once, since every metric pass reads them.
+    """
+    scored = materialize(scored.select("loan_id", "pd_score", "default_flag"))
     preds = threshold_predict(scored, cutoff)
     counts = confusion_counts(preds)
     report = classification_report_from_counts(counts)

@@ -1,0 +1 @@
+"""Multi-step plans: warehouse builds and reruns, views, the scoring run."""

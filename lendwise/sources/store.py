@@ -93,7 +93,11 @@ class Store:
         )
 
     def table(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(self.qualified(spec))
+        """The stored rows as of now; the file listing is refreshed first, since a
+        stream's batches write through their own session."""
+        name = self.qualified(spec)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def schema_of(self, spec: TableSpec) -> T.StructType:
         return self.table(spec).schema
@@ -101,9 +105,19 @@ class Store:
     def insert(self, spec: TableSpec, df: DataFrame, overwrite: bool = False, dynamic: bool = False) -> None:
         """Insert rows whose columns already match the table, by position, through the catalog."""
         w = df.select(*spec.names).write
-        if dynamic:
-            w = w.option("partitionOverwriteMode", "dynamic")
-        w.insertInto(self.qualified(spec), overwrite=overwrite)
+        if not dynamic:
+            w.insertInto(self.qualified(spec), overwrite=overwrite)
+            return
+        # Dynamic mode replaces only the partitions the rows belong to. It is set
+        # on the session that runs the write, which in a stream is the batch's own.
+        session = df.sparkSession
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = session.conf.get(key)
+        session.conf.set(key, "dynamic")
+        try:
+            w.insertInto(self.qualified(spec), overwrite=overwrite)
+        finally:
+            session.conf.set(key, before)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
