@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lendwise.functions.parsing import finite_or_null
+from lendwise.operators.features import MODEL_DATASET_SQL
 
 # Buckets per narrowing pass of the exact median.
 MEDIAN_BUCKETS = 4096
@@ -220,3 +221,67 @@ def levels_dict(levels: DataFrame, features: list[str]) -> dict[str, list[str]]:
 def is_close(a: float, b: float, rel: float = 1e-12) -> bool:
     """Relative float comparison used by tests of the statistics."""
     return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the modelling dataset of the raw tables.
+# ---------------------------------------------------------------------------
+
+NUMERIC_FEATURES = [
+    "income",
+    "region_rating",
+    "principal",
+    "annuity",
+    "goods_price",
+    "n_instalments",
+    "avg_dpd",
+    "max_dpd",
+    "cnt_dpd30p",
+    "cnt_dpd60p",
+    "cnt_dpd90p",
+    "cnt_underpay",
+    "cnt_missed",
+]
+CATEGORICAL_FEATURES = ["gender", "education", "family_status", "product_type"]
+
+_NUM_LONG = " UNION ALL ".join(
+    f"SELECT '{f}' AS feature, CAST({f} AS DOUBLE) AS v FROM m" for f in NUMERIC_FEATURES
+)
+_CAT_LONG = " UNION ALL ".join(f"SELECT '{f}' AS feature, {f} AS value FROM m" for f in CATEGORICAL_FEATURES)
+
+NUMERIC_MEDIANS_SQL = f"""
+WITH m AS ({MODEL_DATASET_SQL}), l AS ({_NUM_LONG})
+SELECT feature, median(v) AS median FROM l WHERE v IS NOT NULL GROUP BY feature
+"""
+
+NUMERIC_SCALES_SQL = f"""
+WITH m AS ({MODEL_DATASET_SQL}), l AS ({_NUM_LONG}),
+med AS (SELECT feature, median(v) AS med FROM l WHERE v IS NOT NULL GROUP BY feature)
+SELECT l.feature,
+  CASE WHEN stddev_pop(coalesce(l.v, med.med)) = 0 THEN 1.0 ELSE stddev_pop(coalesce(l.v, med.med)) END AS scale
+FROM l JOIN med ON med.feature = l.feature GROUP BY l.feature
+"""
+
+CATEGORY_MODES_SQL = f"""
+WITH m AS ({MODEL_DATASET_SQL}), l AS ({_CAT_LONG}),
+c AS (SELECT feature, value, count(*) AS n FROM l WHERE value IS NOT NULL GROUP BY feature, value)
+SELECT feature, arg_min(value, (-n, value)) AS mode FROM c GROUP BY feature
+"""
+
+CATEGORY_LEVELS_SQL = f"""
+WITH m AS ({MODEL_DATASET_SQL}), l AS ({_CAT_LONG}),
+c AS (SELECT feature, value, count(*) AS n FROM l WHERE value IS NOT NULL GROUP BY feature, value),
+md AS (SELECT feature, arg_min(value, (-n, value)) AS mode FROM c GROUP BY feature),
+i AS (SELECT l.feature, coalesce(l.value, md.mode) AS level FROM l JOIN md ON md.feature = l.feature)
+SELECT feature, level,
+  CAST(row_number() OVER (PARTITION BY feature ORDER BY level) - 1 AS INTEGER) AS slot,
+  CAST(count(*) AS BIGINT) AS n_rows
+FROM i GROUP BY feature, level
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH m AS ({MODEL_DATASET_SQL})
+SELECT default_flag, CAST(count(*) AS BIGINT) AS n_rows,
+  (SELECT count(*) FROM m) / (2.0 * count(*)) AS weight
+FROM m GROUP BY default_flag
+"""

@@ -79,7 +79,7 @@ class Store:
         )
 
     def exists(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(spec.name, self.namespace(spec.namespace))
+        return self.spark.catalog.tableExists(f"`{self.namespace(spec.namespace)}`.`{spec.name}`")
 
     def create(self, spec: TableSpec) -> None:
         """Create namespace and table when absent; an existing table is never altered."""
