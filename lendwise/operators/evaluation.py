@@ -8,6 +8,8 @@ back, and a window within each bucket finishes the cumulative counts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +19,10 @@ from lendwise.operators.features import PD_SCORES_SQL
 from lendwise.session import materialize
 
 DEFAULT_CUTOFF = 0.5
-# Range buckets used to spread the distinct scores of the exact AUC over tasks.
+# Range buckets used to spread the distinct scores of the exact AUC over tasks:
+# at most this many, and enough that a bucket holds about SCORES_PER_BUCKET.
 AUC_BUCKETS = 4096
+SCORES_PER_BUCKET = 20_000
 # Score bins of the approximate AUC.
 APPROX_AUC_BINS = 1000
 
@@ -97,6 +101,8 @@ def classification_report(predictions: DataFrame, label: str = "default_flag") -
 
 def _score_buckets(spark: SparkSession, per_score: DataFrame, n_buckets: int) -> DataFrame:
     """Assign each distinct score a range bucket from approximate quantile splits."""
+    if n_buckets <= 1:
+        return per_score.withColumn("_bucket", F.lit(0.0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     row = per_score.agg(
         F.percentile_approx("pd_score", probs, max(10_000, 10 * n_buckets)).alias("q")
@@ -140,11 +146,15 @@ def roc_auc(scored: DataFrame, label: str = "default_flag", n_buckets: int = AUC
     """Exact area under the ROC curve; tied scores earn half credit. NULL when a class is empty."""
     spark = scored.sparkSession
     s = scored.where(F.col("pd_score").isNotNull())
-    per_score = s.groupBy("pd_score").agg(
-        F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) != 1).alias("neg"),
+    per_score = materialize(
+        s.groupBy("pd_score").agg(
+            F.count_if(F.col(label) == 1).alias("pos"),
+            F.count_if(F.col(label) != 1).alias("neg"),
+        )
     )
-    groups = _score_buckets(spark, per_score, n_buckets)
+    n_distinct = per_score.count()
+    buckets = min(n_buckets, max(1, math.ceil(n_distinct / SCORES_PER_BUCKET)))
+    groups = _score_buckets(spark, per_score, buckets)
     return _auc_from_groups(groups, "pd_score", within_bucket=True)
 
 

@@ -31,8 +31,9 @@ LABEL = "default_flag"
 # Inverse regularisation strength of the logistic regression.
 DEFAULT_C = 1.0
 DEFAULT_MAX_ITER = 100
-# Newton stops when no coefficient moves by more than this (relative).
-DEFAULT_TOL = 1e-12
+# Newton stops when no coefficient moves by more than this (relative); the
+# quadratic convergence leaves the optimum far closer than this after the stop.
+DEFAULT_TOL = 1e-10
 DEFAULT_TEST_SHARE = 0.25
 DEFAULT_SEED = 42
 # Hash-prefix buckets that spread each class over many tasks when ranking.
@@ -293,6 +294,26 @@ def _margin_sql(pre: Preprocessing, intercept: float, beta: list[float]) -> str:
     return " + ".join(parts)
 
 
+def _margin_sql_for_fit(pre: Preprocessing, theta: list[float]) -> str:
+    """The linear predictor with the coefficients held in one array constant.
+
+    The array folds to a single literal that generated code reads by
+    reference, so every Newton pass runs the same compiled code whatever the
+    coefficient values.
+    """
+    coef = "array(" + ", ".join(_sql_double(t) for t in theta) + ")"
+    parts = [f"element_at({coef}, 1)"]
+    for i, f in enumerate(pre.numeric):
+        parts.append(f"element_at({coef}, {i + 2}) * `_num_{f}`")
+    offset = 1 + len(pre.numeric)
+    for f in pre.categorical:
+        levels = "array(" + ", ".join(_sql_string(lv) for lv in pre.levels[f]) + ")"
+        pos = f"array_position({levels}, `_cat_{f}`)"
+        parts.append(f"(CASE WHEN {pos} > 0 THEN element_at({coef}, CAST({pos} AS INT) + {offset}) ELSE 0.0D END)")
+        offset += len(pre.levels[f])
+    return " + ".join(parts)
+
+
 def scoring_stage(pre: Preprocessing, intercept: float, beta: list[float]) -> SQLTransformer:
     """A SQL stage turning imputed columns into ``pd_score`` = 1 / (1 + exp(-margin))."""
     margin = _margin_sql(pre, intercept, beta)
@@ -387,7 +408,7 @@ def _newton_fit(
     prev_loss = None
     step = np.zeros(d)
     for it in range(1, max_iter + 1):
-        rows = _newton_pass(prepared, pre, _margin_sql(pre, theta[0], list(theta[1:])), label, weight)
+        rows = _newton_pass(prepared, pre, _margin_sql_for_fit(pre, [float(t) for t in theta]), label, weight)
         g = np.zeros(d)
         h = np.zeros((d, d))
         loss = None

@@ -210,7 +210,12 @@ def test_exact_auc_matches_brute_force(spark):
     pos = [s for _, s, y in rows if y == 1]
     neg = [s for _, s, y in rows if y == 0]
     brute = sum(1.0 if p > q else 0.5 if p == q else 0.0 for p in pos for q in neg) / (len(pos) * len(neg))
-    assert ev.roc_auc(df, n_buckets=16).first()["auc"] == pytest.approx(brute, abs=1e-12)
+    assert ev.roc_auc(df).first()["auc"] == pytest.approx(brute, abs=1e-12)
+    ev.SCORES_PER_BUCKET, saved = 5, ev.SCORES_PER_BUCKET
+    try:
+        assert ev.roc_auc(df, n_buckets=16).first()["auc"] == pytest.approx(brute, abs=1e-12)
+    finally:
+        ev.SCORES_PER_BUCKET = saved
     assert abs(ev.approx_roc_auc(df).first()["auc"] - brute) < 0.01
 
 
