@@ -110,10 +110,14 @@ def bucket_members(signed: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(members: DataFrame, shares: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of each member with the pivots of its bucket, one per random share."""
+    """Pairs ``a`` < ``b`` of each member with the pivots of its bucket that are not in its ``part``.
+
+    Each random share of a bucket has one pivot.
+    """
     pivots = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share")).agg(
-        F.max(F.struct("company", "doc_id"))["doc_id"].alias("pivot"))
-    return members.join(pivots, "bucket").where("doc_id <> pivot").select(
+        F.max(F.struct("company", "doc_id", "part")).alias("pivot"))
+    pivots = pivots.select("bucket", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.part").alias("pivot_part"))
+    return members.join(pivots, (members["bucket"] == pivots["bucket"]) & (F.col("part") != F.col("pivot_part"))).select(
         F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
 
 
@@ -140,20 +144,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     copies = stored(copy_groups(rows).select("doc_id", "keep_id"), "copies")
     later = stored(copies.where("doc_id <> keep_id").select("doc_id").distinct(), "later-copies")
     distinct = rows.where("doc_id IS NOT NULL").join(broadcast_if_small(later, BROADCAST_IDS), "doc_id", "left_anti")
-    members = stored(bucket_members(signatures(distinct)), "bucket-members")
+    members = stored(bucket_members(stored(signatures(distinct), "signatures")), "bucket-members")
     ids = stored(members.select("doc_id").distinct(), "bucketed-ids")
     texts = stored(distinct.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "bucketed-texts")
 
-    first = stored(pivot_pairs(members, 1), "first-pairs")
+    first = stored(pivot_pairs(members.withColumn("part", F.col("doc_id")), 1), "first-pairs")
     links = stored(confirmed(first, texts, threshold), "first-links")
-    part = connected_components(links)
-    apart = members.join(part.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
-    mixed = apart.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("bucket")
-    second = pivot_pairs(members.join(mixed, "bucket", "left_semi"), PIVOT_SHARES).join(first, ["a", "b"], "left_anti")
-    side = lambda c: part.select(F.col("node").alias(c), F.col("component").alias(f"part_{c}"))
-    open_pairs = second.join(side("a"), "a", "left").join(side("b"), "b", "left").where(
-        F.coalesce("part_a", "a") != F.coalesce("part_b", "b")).select("a", "b")
-    classes = connected_components(links.unionByName(confirmed(open_pairs, texts, threshold)))
+    parts = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    members = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+    second = pivot_pairs(members, PIVOT_SHARES).join(first, ["a", "b"], "left_anti")
+    classes = connected_components(links.unionByName(confirmed(second, texts, threshold)))
 
     named = copies.join(classes.withColumnRenamed("node", "keep_id"), "keep_id", "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "keep_id")).alias("class_id"))
