@@ -3,7 +3,7 @@
 Words are compared by the runs of three letters they share in order, with up to two letters
 between them, each letter in between halving the weight. An insult with inserted or dropped
 letters therefore stays close to its plain form. The kernel of two words is their normalised
-similarity to the sixth power, and that of two sentences is the sum over their words.
+similarity cubed, and that of two sentences is the sum over their words.
 
 The Nyström method replaces the kernel by each word's similarity to a fixed set of landmark
 words, so a linear machine in that space is a kernel machine. Its decision for a sentence is
@@ -38,10 +38,10 @@ TOXIC_TEXTS, CLEAN_TEXTS = 1_000, 2_000
 LANDMARKS = 256
 REFITS = 6
 COST = 3000.0
-GAP, GAP_WEIGHT, SHARPNESS = 2, 0.5, 6
+GAP, GAP_WEIGHT, SHARPNESS = 2, 0.5, 3
 BUCKETS = 1 << 14
 MAX_CACHED_WORDS = 600_000
-SENTENCE_END = r"[.!?\n]+"
+SENTENCE_END = r"[.!?]+(?:\s|$)|\n"
 
 _SPELLED = re.compile(r"(?<!\w)\w(?: \w(?!\w)){2,}")
 _MARKS = re.compile(r"[\W_]+")
