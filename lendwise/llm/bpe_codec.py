@@ -138,6 +138,15 @@ def round_trip(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str
     return docs.select(F.col(id_col).alias("doc_id"), digests(body(text_col)).alias("_d")).select("doc_id", "_d.*")
 
 
+def with_tokens(docs: DataFrame, path: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with the token ids of each text as ``token_ids`` and their number as ``n_tokens``.
+
+    Columns that already have these names are replaced.
+    """
+    encoded = docs.withColumn("token_ids", encode_column(text_col, path))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, with a digest of what they decode to."""
     return round_trip(read_input(spark, data_dir, "documents"), default_vocabulary())

@@ -152,6 +152,15 @@ def contamination(
     )
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without any benchmark passage, all columns unchanged.
+
+    Rows that share an id go together; rows with a NULL id stay.
+    """
+    leaks = contamination(docs, benchmark, id_col, text_col).where("contaminated").select(F.col("doc_id").alias("_leak")).distinct()
+    return docs.join(broadcast_if_small(stored(leaks, "leaks"), BROADCAST_ROWS), F.col(id_col) == F.col("_leak"), "left_anti")
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every document repeats passages of the benchmark items."""
     return contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
