@@ -34,7 +34,7 @@ from lendwise.llm.prefix_bpe import in_groups
 from lendwise.sources.tables import read_input
 
 # The sample that the machine is fitted on: at most so many whole texts of each label.
-TOXIC_TEXTS, CLEAN_TEXTS = 1_000, 2_000
+TOXIC_TEXTS, CLEAN_TEXTS = 800, 1_200
 LANDMARKS = 256
 REFITS = 6
 COST = 3000.0
@@ -83,21 +83,23 @@ class Landmarks:
     """The landmark words that all words are compared with."""
 
     def __init__(self, chosen: Sequence[str]) -> None:
-        word, bucket, weight = subsequences(list(chosen))
-        self.table = np.zeros((BUCKETS, len(chosen)), np.float32)
-        self.table[bucket, word] = weight
-        self.used = self.table.any(axis=1)
+        mark, bucket, weight = subsequences(list(chosen))
+        by_bucket = np.argsort(bucket, kind="stable")
+        self.count, self.mark, self.weight = len(chosen), mark[by_bucket], weight[by_bucket]
+        self.first = np.searchsorted(bucket[by_bucket], np.arange(BUCKETS + 1))
 
     def similarities(self, vocabulary: list[str]) -> np.ndarray:
         """Kernel values of each word with each landmark."""
-        rows = np.zeros((len(vocabulary), self.table.shape[1]), np.float32)
-        for first in range(0, len(vocabulary), 2000):
-            word, bucket, weight = subsequences(vocabulary[first : first + 2000])
-            shared = self.used[bucket]
-            word, bucket, weight = word[shared], bucket[shared], weight[shared].astype(np.float32)
-            if len(word):
-                starts = np.flatnonzero(np.diff(word, prepend=-1))
-                rows[first + word[starts]] = np.add.reduceat(self.table[bucket] * weight[:, None], starts)
+        rows = np.zeros((len(vocabulary), self.count), np.float32)
+        for start in range(0, len(vocabulary), 2000):
+            part = vocabulary[start : start + 2000]
+            word, bucket, weight = subsequences(part)
+            # Each triple of a word meets the landmarks that have it too.
+            shared = self.first[bucket + 1] - self.first[bucket]
+            triple = np.repeat(np.arange(len(bucket)), shared)
+            entry = np.arange(len(triple)) - np.repeat(np.cumsum(shared) - shared - self.first[bucket], shared)
+            cell = word[triple] * self.count + self.mark[entry]
+            rows[start : start + len(part)] = np.bincount(cell, weight[triple] * self.weight[entry], len(part) * self.count).reshape(-1, self.count)
         return rows**SHARPNESS
 
 
@@ -145,18 +147,21 @@ def scorer(model: ToxicityModel) -> Scorer:
     return Scorer(model)
 
 
-def fit_svm(x: np.ndarray, y: np.ndarray, beta: np.ndarray | None = None, cost: float = COST) -> np.ndarray:
+def fit_svm(x: np.ndarray, y: np.ndarray, keep: np.ndarray, beta: np.ndarray | None = None, cost: float = COST) -> np.ndarray:
     """A linear machine with squared hinge loss and balanced classes, by Newton steps from ``beta``.
 
-    The last column of ``x`` is constant and its weight, the bias, is not penalised.
+    Rows outside ``keep`` are left out. The last column of ``x`` is constant and its weight, the bias, is not penalised.
     """
     sign = np.where(y, 1, -1).astype(x.dtype)
-    share = (np.where(y, 0.5 / max(1, y.sum()), 0.5 / max(1, (~y).sum())) * cost).astype(x.dtype)
+    share = (np.where(y, 0.5 / max(1, (y & keep).sum()), 0.5 / max(1, (~y & keep).sum())) * cost * keep).astype(x.dtype)
     ridge = np.diag(np.append(np.ones(x.shape[1] - 1), 1e-6))
     active = np.ones(len(x), bool) if beta is None else sign * (x @ beta) < 1
     for _ in range(20):
-        xa, wa = x[active], share[active]
-        beta = np.linalg.solve(((xa * wa[:, None]).T @ xa).astype(float) + ridge, xa.T @ (wa * sign[active])).astype(x.dtype)
+        weight, hessian = share * active, ridge.copy()
+        for first in range(0, len(x), 8192):  # in slices, which keeps the copies small
+            part = x[first : first + 8192]
+            hessian += (part * weight[first : first + 8192, None]).T @ part
+        beta = np.linalg.solve(hessian, x.T @ (weight * sign)).astype(x.dtype)
         before, active = active, sign * (x @ beta) < 1
         if (active != before).mean() < 1e-3:
             break
@@ -206,16 +211,21 @@ def train(rows: pd.DataFrame, landmarks: int = LANDMARKS) -> ToxicityModel:
     values, vectors = np.linalg.eigh(marks.similarities(chosen).astype(float))
     whiten = vectors / np.sqrt(np.maximum(values, 1e-3))
 
-    index = {w: i for i, w in enumerate(dict.fromkeys(w for s in split for w in s))}
-    mapped = marks.similarities(list(index)) @ whiten.astype(np.float32)
-    x = np.array([np.append(mapped[[index[w] for w in s]].sum(axis=0), 1) for s in split], np.float32)
+    x = np.ones((len(split), len(chosen) + 1), np.float32)
+    for first in range(0, len(split), 4000):
+        part = split[first : first + 4000]
+        index = {w: i for i, w in enumerate(dict.fromkeys(w for s in part for w in s))}
+        similar = marks.similarities(list(index))
+        for row, sentence in enumerate(part, first):
+            x[row, :-1] = similar[[index[w] for w in sentence]].sum(axis=0)
+        x[first : first + 4000, :-1] = x[first : first + 4000, :-1] @ whiten.astype(np.float32)
     # Each toxic text answers for its worst sentence only, judged by the machine before.
-    beta = fit_svm(x, toxic)
+    beta = fit_svm(x, toxic, np.ones(len(x), bool))
     for _ in range(REFITS):
-        worst = pd.Series(x[toxic] @ beta, rows.index[toxic]).groupby(rows["doc"][toxic]).idxmax().to_numpy()
+        worst = pd.Series((x @ beta)[toxic], rows.index[toxic]).groupby(rows["doc"][toxic]).idxmax().to_numpy()
         keep = ~toxic
         keep[worst] = True
-        beta = fit_svm(x[keep], toxic[keep], beta)
+        beta = fit_svm(x, toxic & keep, keep, beta)
     worst = rows.assign(value=x @ beta).groupby("doc").agg(value=("value", "max"), toxic=("toxic", "max"))
     slope, offset = fit_calibration(worst["value"].to_numpy(), worst["toxic"].to_numpy(bool))
     return ToxicityModel(tuple(chosen), tuple((whiten @ beta[:-1]).tolist()), float(beta[-1]), slope, offset)
