@@ -34,7 +34,7 @@ from lendwise.sources.tables import read_input
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 4
-PIVOT_SHARES = 16
+PIVOT_SHARES = 8
 BROADCAST_IDS = 500_000
 
 # Cumulative probabilities of a Poisson count with mean 1: how many darts a unit square has.
@@ -109,12 +109,12 @@ def bucket_members(signed: DataFrame) -> DataFrame:
     return rows.drop("size").join(rows.groupBy("doc_id").agg(F.sum("size").alias("company")), "doc_id")
 
 
-def pivot_pairs(members: DataFrame, shares: int) -> DataFrame:
+def pivot_pairs(members: DataFrame, shares: int, draw: int = 0) -> DataFrame:
     """Pairs ``a`` < ``b`` of each member with the pivots of its bucket that are not in its ``part``.
 
-    Each random share of a bucket has one pivot.
+    Each random share of a bucket has one pivot; another ``draw`` deals other shares.
     """
-    pivots = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share")).agg(
+    pivots = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id", F.lit(draw)), F.lit(shares)).alias("share")).agg(
         F.max(F.struct("company", "doc_id", "part")).alias("pivot"))
     pivots = pivots.select("bucket", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.part").alias("pivot_part"))
     return members.join(pivots, (members["bucket"] == pivots["bucket"]) & (F.col("part") != F.col("pivot_part"))).select(
@@ -148,12 +148,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ids = stored(members.select("doc_id").distinct(), "bucketed-ids")
     texts = stored(distinct.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "bucketed-texts")
 
-    first = stored(pivot_pairs(members.withColumn("part", F.col("doc_id")), 1), "first-pairs")
-    links = stored(confirmed(first, texts, threshold), "first-links")
-    parts = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    members = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
-    second = pivot_pairs(members, PIVOT_SHARES).join(first, ["a", "b"], "left_anti")
-    classes = connected_components(links.unionByName(confirmed(second, texts, threshold)))
+    tested = stored(pivot_pairs(members.withColumn("part", F.col("doc_id")), 1), "tested-pairs")
+    links = found = stored(confirmed(tested, texts, threshold), "links")
+    draw = 0
+    while not found.isEmpty():
+        draw += 1
+        parts = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+        placed = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
+        pairs = stored(pivot_pairs(placed, PIVOT_SHARES, draw).join(tested, ["a", "b"], "left_anti"), "tested-pairs")
+        found = stored(confirmed(pairs, texts, threshold), "links")
+        tested, links = tested.unionByName(pairs), links.unionByName(found)
+    classes = connected_components(links)
 
     named = copies.join(classes.withColumnRenamed("node", "keep_id"), "keep_id", "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "keep_id")).alias("class_id"))
