@@ -157,8 +157,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     Rows that share an id go together; rows with a NULL id stay.
     """
-    leaks = contamination(docs, benchmark, id_col, text_col).where("contaminated").select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(broadcast_if_small(stored(leaks, "leaks"), BROADCAST_ROWS), F.col(id_col) == F.col("_leak"), "left_anti")
+    leaks = stored(contamination(docs, benchmark, id_col, text_col).where("contaminated").select("doc_id").distinct(), "leaks")
+    return docs.join(broadcast_if_small(leaks, BROADCAST_ROWS), docs[id_col] == leaks["doc_id"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     A class holds the documents that links of at least ``threshold`` join, directly or through
     others, and is named by its smallest id. A document without near copies is a class of its
-    own. NULL and empty texts are equal to each other. Rows with a NULL id are left out of
+    own. NULL and empty texts are equal to each other, and so are blank ones. Rows with a NULL id are left out of
     the comparison and have a NULL class.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), body(text_col).alias("text"))
@@ -173,8 +173,8 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows with a NULL id stay. Rows that share an id stay or go together.
     """
     classes = near_duplicate_classes(docs, id_col, text_col, threshold)
-    gone = stored(classes.where("doc_id <> class_id").select(F.col("doc_id").alias("_gone")).distinct(), "near-copies")
-    return docs.join(broadcast_if_small(gone, BROADCAST_IDS), F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = stored(classes.where("doc_id <> class_id").select("doc_id").distinct(), "near-copies")
+    return docs.join(broadcast_if_small(gone, BROADCAST_IDS), docs[id_col] == gone["doc_id"], "left_anti")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

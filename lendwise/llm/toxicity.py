@@ -201,7 +201,7 @@ def train(rows: pd.DataFrame, landmarks: int = LANDMARKS) -> ToxicityModel:
     Without both labels there is nothing to learn, and every text gets the label there is.
     """
     rows = rows.assign(words=[[w for s in sentences(t) for w in s] for t in rows["sentence"]])
-    rows = rows[rows["words"].map(bool)].sort_values(["doc", "sentence"], ignore_index=True)
+    rows = rows[rows["words"].map(bool).astype(bool)].sort_values(["doc", "sentence"], ignore_index=True)
     toxic, split = rows["toxic"].to_numpy(bool), rows["words"].tolist()
     if toxic.all() or not toxic.any():
         return ToxicityModel(("",), (0.0,), offset=5.0 if toxic.any() else -5.0)
