@@ -145,7 +145,7 @@ def model_dataset_from_applications(typed_apps: DataFrame, features: DataFrame)
 
 def pd_scores(dataset: DataFrame, scores: DataFrame) -> DataFrame:
     """The modelling rows with each loan's stored score and report names for the amounts."""
-    s = scores.select(F.col("loan_id").cast("int").alias("loan_id"), "pd_score")
+    s = scores.select(F.col("loan_id").try_cast("int").alias("loan_id"), "pd_score")
     return (
         dataset.join(s, "loan_id", "left")
         .withColumnRenamed("principal", "amt_credit")
@@ -160,7 +160,7 @@ def expected_loss(loans: DataFrame, scores: DataFrame, lgd: float = DEFAULT_LGD)
 
     Reads only loans and scores, so no repayment aggregate runs for it.
     """
-    s = scores.select(F.col("loan_id").cast("int").alias("loan_id"), "pd_score")
+    s = scores.select(F.col("loan_id").try_cast("int").alias("loan_id"), "pd_score")
     pd_ = F.coalesce(F.col("pd_score"), F.lit(0.0))
     lgd_ = F.lit(float(lgd))
     return loans.select("loan_id", "client_id", "principal").join(s, "loan_id", "left").select(

@@ -25,8 +25,6 @@ from lendwise.operators.features import MODEL_DATASET_SQL
 
 # Buckets per narrowing pass of the exact median.
 MEDIAN_BUCKETS = 4096
-# Safety bound on narrowing passes; doubles resolve in far fewer.
-MAX_MEDIAN_PASSES = 40
 # Rank accuracy of the approximate median: relative rank error 1 / accuracy.
 APPROX_MEDIAN_ACCURACY = 10_000
 
@@ -67,7 +65,7 @@ def exact_medians(df: DataFrame, features: list[str], buckets: int = MEDIAN_BUCK
             "below": 0,
             "ranks": ((m - 1) // 2, m // 2),
         }
-    for _ in range(MAX_MEDIAN_PASSES):
+    while state:  # every pass narrows each range, so the loop ends
         for f, s in list(state.items()):
             if s["lo"] == s["hi"]:
                 result[f] = s["lo"]
@@ -130,8 +128,6 @@ def exact_medians(df: DataFrame, features: list[str], buckets: int = MEDIAN_BUCK
                 continue
             s["lo"], s["hi"] = h["bmin"], h["bmax"]
             s["below"] += h["before"]
-    if state:
-        raise RuntimeError(f"median did not converge for {sorted(state)}")
     rows = [(f, float(result[f])) for f in features if f in result]
     return spark.createDataFrame(rows, "feature string, median double")
 

@@ -14,9 +14,10 @@ aggregate pass and writes nothing when any row fails.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,9 +103,24 @@ class Store:
     def schema_of(self, spec: TableSpec) -> T.StructType:
         return self.table(spec).schema
 
+    def _replace(self, spec: TableSpec, df: DataFrame) -> None:
+        """Write the rows to a new folder and point the table there, so a failed write changes nothing.
+
+        Readers that started before go on with the old folder, which is left in place.
+        """
+        session, name = df.sparkSession, self.qualified(spec)
+        path = f"{self.location(spec.namespace, spec.name)}-{uuid.uuid4().hex[:12]}"
+        schema = session.table(name).schema
+        df.select(*[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(spec.names, schema)]).write.parquet(path)
+        session.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        session.catalog.refreshTable(name)
+
     def insert(self, spec: TableSpec, df: DataFrame, overwrite: bool = False, dynamic: bool = False) -> None:
         """Insert rows whose columns already match the table, by position, through the catalog."""
         w = df.select(*spec.names).write
+        if overwrite and not dynamic and not spec.partitioned_by:
+            self._replace(spec, df)
+            return
         if not dynamic:
             w.insertInto(self.qualified(spec), overwrite=overwrite)
             return
@@ -120,6 +136,14 @@ class Store:
             session.conf.set(key, before)
 
 
+def exact_cast(value: Column, type_name: str) -> Column:
+    """``value`` in the declared type, or NULL when it does not fit or a number would change."""
+    cast = value.try_cast(type_name)
+    if not type_name.lower().startswith(("tinyint", "smallint", "int", "bigint", "decimal")):
+        return cast
+    return F.when(value.try_cast("double") == cast.cast("double"), cast)
+
+
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Match columns to the declaration by name (case-insensitive) and try-cast to the declared types.
 
@@ -135,7 +159,7 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
         raise IntegrityError(f"{spec.name}: unknown columns {unknown}, missing columns {missing}")
     return df.select(
         *[
-            F.col(f"`{by_lower[c.name.lower()]}`").try_cast(c.type).alias(f"{c.name}")
+            exact_cast(F.col(f"`{by_lower[c.name.lower()]}`"), c.type).alias(f"{c.name}")
             for c in spec.columns
         ],
         *[

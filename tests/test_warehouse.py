@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.parsing import normalize_nulls
 from lendwise.operators.integrity import IntegrityError
+from lendwise.operators import features as fx
 from lendwise.plans import scoring as sc
 from lendwise.plans import warehouse as wh
 from lendwise.sources import files
 from lendwise.sources.store import Store, append_conformed
 from lendwise.sources.tables import raw_applications, raw_instalments, stored_scores
+from lendwise.streaming.jobs import ingest_raw
 
 
 def fresh_store(spark):
@@ -95,3 +97,39 @@ def test_manifest_load_resumes_exactly_once(spark, sf0001):
     want = raw_instalments(spark, sf0001)
     assert got.count() == want.count()
     assert got.exceptAll(normalize_nulls(want).select(*got.columns)).count() == 0
+
+
+def test_failed_replacement_keeps_the_old_rows(spark):
+    store = fresh_store(spark)
+    sc.refresh_scores(store, spark.createDataFrame([(1, 0.2), (2, 0.4)], "loan_id bigint, pd_score double"))
+    breaks = spark.range(4).select(F.col("id").cast("int").alias("loan_id"), F.expr("if(id = 3, raise_error('stop'), 0.1D)").alias("pd_score"))
+    with pytest.raises(Exception, match="stop"):
+        store.insert(wh.SCORES, breaks, overwrite=True)
+    assert sorted(map(tuple, store.table(wh.SCORES).collect())) == [(1, 0.2), (2, 0.4)]
+    sc.refresh_scores(store, spark.createDataFrame([(3, 0.5)], "loan_id bigint, pd_score double"))
+    assert [tuple(r) for r in store.table(wh.SCORES).collect()] == [(3, 0.5)]
+
+
+def test_changed_numbers_are_rejected(spark):
+    store = fresh_store(spark)
+    row = {"loan_id": 1.7, "pd_score": 0.5}
+    with pytest.raises(IntegrityError):
+        append_conformed(store, wh.SCORES, spark.createDataFrame([row]))
+
+
+def test_scores_of_unknown_64_bit_loans_are_ignored(spark):
+    loans = spark.createDataFrame([(1, 2, 100.0)], "loan_id int, client_id int, principal double")
+    scores = spark.createDataFrame([(1, 0.5), (3_000_000_000, 0.9)], "loan_id bigint, pd_score double")
+    assert [r.PD for r in fx.expected_loss(loans, scores).collect()] == [0.5]
+
+
+def test_streams_with_own_checkpoints_share_a_table(spark):
+    store, root = fresh_store(spark), tempfile.mkdtemp(prefix="lendwise-stream-")
+    for n, rows in enumerate([[("1", "x")], [("2", "y")]]):
+        landing = f"{root}/landing{n}"
+        spark.createDataFrame(rows, "A string, B string").write.option("header", True).csv(landing)
+        ingest_raw(store, landing, "pairs", ["A", "B"], f"{root}/checkpoint{n}").awaitTermination()
+    assert sorted((r.A, r.B) for r in files.raw_rows(store, "pairs").collect()) == [("1", "x"), ("2", "y")]
+    spark.createDataFrame([("b", "a")], "B string, A string").write.option("header", True).csv(f"{root}/swapped")
+    with pytest.raises(Exception, match="(?i)header"):
+        ingest_raw(store, f"{root}/swapped", "pairs", ["A", "B"], f"{root}/checkpoint2").awaitTermination()
