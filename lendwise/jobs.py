@@ -19,6 +19,7 @@ from lendwise.operators import integrity as ig
 from lendwise.operators import model as md
 from lendwise.operators import stats as st
 from lendwise.operators import typing as ty
+from lendwise.operators.calibration import calibrated_scores
 from lendwise.plans import scoring as sc
 from lendwise.plans import warehouse as wh
 from lendwise.session import materialize, run_dir
@@ -149,6 +150,12 @@ def expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.expected_loss(_typed_apps(spark, data_dir), stored_scores(spark, data_dir))
 
 
+def calibrated_expected_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected loss per loan with the stored scores rescaled to the observed default rate."""
+    apps = _typed_apps(spark, data_dir)
+    return fx.expected_loss(apps, calibrated_scores(apps, stored_scores(spark, data_dir)))
+
+
 def expected_loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected loss rolled up by product type and region rating."""
     apps = _typed_apps(spark, data_dir)
