@@ -138,9 +138,14 @@ def contamination(
     found = F.filter("places", lambda p: F.array_join(F.slice("words", p["start"] + 1, p["n"]), " ") == p["phrase"])
     hit = F.array_distinct(F.flatten(F.transform("found", lambda p: F.sequence(p["start"], p["start"] + p["n"] - 1))))
     items = F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda p: F.transform(p["items"], lambda i: i.cast("string"))))))
+    # Only the ids are broadcast: the places of a long document can be many. Documents without
+    # any are not shuffled.
+    places = stored(places, "candidate-places")
+    ids = broadcast_if_small(places.select("doc_id"), BROADCAST_ROWS)
+    judged = corpus.join(ids, "doc_id", "left_semi").join(places, "doc_id", "left").unionByName(
+        corpus.join(ids, "doc_id", "left_anti"), allowMissingColumns=True)
     return (
-        corpus.join(broadcast_if_small(stored(places, "candidate-places"), BROADCAST_ROWS), "doc_id", "left")
-        .select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
+        judged.select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
         .select("doc_id", "n_words", F.size(hit).cast("bigint").alias("n_hit"), items.alias("item_ids"))
         .select(
             "doc_id", "n_words", "n_hit",
