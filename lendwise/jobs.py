@@ -20,6 +20,7 @@ from lendwise.operators import model as md
 from lendwise.operators import stats as st
 from lendwise.operators import typing as ty
 from lendwise.operators.calibration import calibrated_scores
+from lendwise.operators.vintage import vintage_curves
 from lendwise.plans import scoring as sc
 from lendwise.plans import warehouse as wh
 from lendwise.session import materialize, run_dir
@@ -162,6 +163,11 @@ def expected_loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.expected_loss_by_segment(fx.expected_loss(apps, stored_scores(spark, data_dir)), apps)
 
 
+def payment_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans past due by 30, 60 and 90 days at each instalment number, per product type."""
+    return vintage_curves(ty.typed_instalments(raw_instalments(spark, data_dir)), _typed_apps(spark, data_dir))
+
+
 def top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-scored loans with their full scored rows."""
     return fx.top_risk(pd_scores_view(spark, data_dir))
