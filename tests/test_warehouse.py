@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 import pytest
@@ -17,7 +18,7 @@ from lendwise.plans import warehouse as wh
 from lendwise.sources import files
 from lendwise.sources.store import Store, append_conformed
 from lendwise.sources.tables import raw_applications, raw_instalments, stored_scores
-from lendwise.streaming.jobs import ingest_raw
+from lendwise.streaming.jobs import EXPECTED_LOSS, expected_loss_stream, ingest_raw
 
 
 def fresh_store(spark):
@@ -133,3 +134,14 @@ def test_streams_with_own_checkpoints_share_a_table(spark):
     spark.createDataFrame([("b", "a")], "B string, A string").write.option("header", True).csv(f"{root}/swapped")
     with pytest.raises(Exception, match="(?i)header"):
         ingest_raw(store, f"{root}/swapped", "pairs", ["A", "B"], f"{root}/checkpoint2").awaitTermination()
+
+
+def test_latest_file_wins_in_the_score_stream(spark):
+    """Files of one batch are read by size, but the one that arrived last decides."""
+    store, root = fresh_store(spark), tempfile.mkdtemp(prefix="lendwise-stream-")
+    loans = spark.createDataFrame([(1, 2, 100)], "loan_id int, client_id int, principal int").withColumn("principal", F.col("principal").cast("decimal(18,2)"))
+    for size, score in [(5000, 0.9), (1, 0.1), (900, 0.3)]:
+        time.sleep(1.1)
+        spark.range(1, size + 1, 1, 1).select(F.col("id").alias("loan_id"), F.lit(score).alias("pd_score")).write.mode("append").parquet(f"{root}/landing")
+    expected_loss_stream(store, f"{root}/landing", loans, f"{root}/checkpoint").awaitTermination()
+    assert [r.PD for r in store.table(EXPECTED_LOSS).collect()] == [0.3]
