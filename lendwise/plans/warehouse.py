@@ -219,13 +219,13 @@ SELECT l.loan_id, l.client_id, c.gender, c.income, c.education, c.family_status,
   f.cnt_underpay, f.cnt_missed, l.status_default AS default_flag
 FROM {q(LOANS)} l
 LEFT JOIN {q(CLIENTS)} c ON c.client_id = l.client_id
-LEFT JOIN loan_pay_features f ON f.loan_id = l.loan_id"""
+LEFT JOIN {q(MARTS, 'loan_pay_features')} f ON f.loan_id = l.loan_id"""
     scores = f"""
 SELECT m.loan_id, m.client_id, m.gender, m.income, m.education, m.family_status, m.region_rating,
   m.product_type, m.principal AS amt_credit, m.annuity AS amt_annuity, m.goods_price AS amt_goods_price,
   m.n_instalments, m.avg_dpd, m.max_dpd, m.cnt_dpd30p, m.cnt_dpd60p, m.cnt_dpd90p,
   m.cnt_underpay, m.cnt_missed, s.pd_score, m.default_flag
-FROM model_dataset m LEFT JOIN {q(SCORES)} s ON s.loan_id = m.loan_id"""
+FROM {q(MARTS, 'model_dataset')} m LEFT JOIN {q(SCORES)} s ON s.loan_id = m.loan_id"""
     lgd_sql = f"CAST('{float(lgd)!r}' AS DOUBLE)"
     loss = f"""
 SELECT l.loan_id, l.client_id, coalesce(s.pd_score, 0.0D) AS PD, l.principal AS EAD, {lgd_sql} AS LGD,
@@ -239,19 +239,26 @@ FROM {q(LOANS)} l LEFT JOIN {q(SCORES)} s ON s.loan_id = l.loan_id"""
     }
 
 
+# Views have a namespace of their own, since a stored feature table has the name of one.
+MARTS = "marts"
 RISK_VIEWS = ("loan_pay_features", "model_dataset", "pd_scores", "expected_loss")
 
 
 def publish_views(store: Store, lgd: float = fx.DEFAULT_LGD, views: tuple[str, ...] = RISK_VIEWS) -> None:
-    """Create or replace the risk marts as session views over the stored tables.
+    """Create or replace the risk marts as stored views in the ``marts`` namespace.
 
-    The views hold SQL text, so every read re-resolves the tables and sees the
-    latest loads without republishing. Expected loss reads loans and scores
+    Any session of the same catalog can read them. The calling session also gets
+    them under their plain names. The views hold SQL text, so every read
+    re-resolves the tables and sees the latest loads without republishing. (A
+    session that cached a table's file list sees them after ``REFRESH TABLE``.) Expected loss reads loans and scores
     only, skipping the repayment aggregate it does not need.
     """
+    store.create_namespace(MARTS)
     for name, sql in _views_sql(store, lgd).items():
         if name in views:
-            store.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS {sql}")
+            stored = store.qualified(MARTS, name)
+            store.spark.sql(f"CREATE OR REPLACE VIEW {stored} AS {sql}")
+            store.spark.sql(f"CREATE OR REPLACE TEMP VIEW `{name}` AS SELECT * FROM {stored}")
 
 
 # --- builds ----------------------------------------------------------------

@@ -40,6 +40,10 @@ def test_build_rerun_and_views(spark, sf0001):
     n_loans = store.table(wh.LOANS).count()
     assert spark.table("expected_loss").count() == n_loans
     assert spark.table("model_dataset").count() == n_loans
+    other = spark.newSession()
+    assert all(other.table(store.qualified(wh.MARTS, v)).count() > 0 for v in wh.RISK_VIEWS)
+    sc.refresh_scores(store, spark.createDataFrame([(store.table(wh.LOANS).first().loan_id, 1.0)], "loan_id bigint, pd_score double"))
+    assert spark.newSession().table(store.qualified(wh.MARTS, "expected_loss")).where("PD > 0").count() == 1
     bad = spark.table("loan_pay_features").where(
         (F.col("cnt_dpd90p") > F.col("cnt_dpd60p")) | (F.col("cnt_dpd60p") > F.col("cnt_dpd30p"))
         | (F.col("cnt_dpd30p") > F.col("n_instalments")) | (F.col("avg_dpd") > F.col("max_dpd"))
