@@ -8,14 +8,18 @@ probability equal to their weighted Jaccard similarity. One throw of about k ln
 a signature of k coordinates, however many runs the document has.
 
 Bands of four coordinates put similar documents into common buckets: a pair at the threshold
-of 0.8 misses all 24 bands with a probability of 3 in a million. Within a bucket documents are
-not paired with each other but with pivots, the members with the most company over all bands,
-which stand in the middle of their group. First there is one pivot per bucket. Documents that
-are still apart from a member of their bucket then meet 16 pivots, drawn from random shares of
-the bucket. Pairs grow with the number of documents, never with the square of a group.
-
-Each pair is confirmed by its exact similarity, and confirmed links are joined into classes.
-Exact copies take part as one document.
+of 0.8 misses all 24 bands with a probability of 3 in a million. Within a bucket documents
+first meet pivots, the members with the most company over all bands, which stand in the middle
+of their group: one per bucket, then several from random shares of the bucket, until they bring
+no new link. That joins the bulk of a group with few pairs.
+
+What is still apart in a bucket is then compared in full. Each document has a sketch, the
+parities of its runs over 512 cells. The cells in which two sketches differ are a lower bound
+for the runs that only one of the documents has, so most pairs are ruled out without reading
+their texts, and none that reaches the threshold is.
+
+Each remaining pair is confirmed by its exact similarity, and confirmed links are joined into
+classes. Exact copies take part as one document.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 4
 PIVOT_SHARES = 8
+SKETCH_LONGS = 8
 BROADCAST_IDS = 500_000
 
 # Cumulative probabilities of a Poisson count with mean 1: how many darts a unit square has.
@@ -51,12 +56,23 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(run_hashes(words, min(SHINGLE_WORDS, len(words))), return_counts=True) if len(words) else (words, words)
 
 
+def _units(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One hash for each time that an element occurs."""
+    nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    return mix(np.repeat(elements, weights) + nth.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+
+
+def sketch(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The total weight, then the parity of the number of units in each cell, 64 cells to a value."""
+    odd = np.bincount((_units(elements, weights) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64), minlength=64 * SKETCH_LONGS) % 2
+    return np.concatenate([[weights.sum()], np.packbits(odd.astype(np.uint8)).view(np.int64)]).astype(np.int64)
+
+
 def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
     """The DartMinHash signature of a set with whole-number weights (empty for an empty set)."""
     if not len(elements):
         return elements
-    nth = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
-    units = mix(np.repeat(elements, weights) + nth.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+    units = _units(elements, weights)
     reach = size * (np.log(size) + 3) / len(units)
     while True:
         ranks = np.arange(int(np.ceil(reach)), dtype=np.uint64)
@@ -121,6 +137,38 @@ def pivot_pairs(members: DataFrame, shares: int, draw: int = 0) -> DataFrame:
         F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
 
 
+def pairs_apart(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """All pairs ``a`` < ``b`` that share a bucket but no ``part`` and may reach the threshold.
+
+    Only the members outside the largest part of a bucket look for partners. A pair is
+    returned for the smallest bucket that it shares, so once.
+    """
+
+    @F.pandas_udf("array<bigint>")
+    def sketches(texts: pd.Series) -> pd.Series:
+        return pd.Series([sketch(*shingles(text)) for text in texts], dtype=object)
+
+    parts = members.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts"))
+    rows = stored(members.join(largest.where("parts > 1").drop("parts"), "bucket").select(
+        "bucket", "doc_id", "part", (F.col("part") == F.col("largest")).alias("inner")), "open-buckets")
+    own = rows.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
+    own = own.join(docs, "doc_id").select("doc_id", "buckets", sketches("text").alias("sketch"))
+    rows = stored(rows.join(own, "doc_id"), "sketched-members")
+
+    x, y = rows.where("NOT inner").alias("x"), rows.alias("y")
+    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(1, SKETCH_LONGS + 1)), F.lit(0))
+    total = F.col("x.sketch")[0] + F.col("y.sketch")[0]
+    return x.join(
+        y,
+        (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") != F.col("y.part"))
+        & (F.col("y.inner") | (F.col("x.doc_id") < F.col("y.doc_id")))
+        # The slack keeps rounding from ruling out a pair that is right at the threshold.
+        & (total - differing >= (threshold - 1e-9) * (total + differing))
+        & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")),
+    ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose exact similarity reaches the threshold."""
 
@@ -148,7 +196,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     ids = stored(members.select("doc_id").distinct(), "bucketed-ids")
     texts = stored(distinct.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "bucketed-texts")
 
-    tested = stored(pivot_pairs(members.withColumn("part", F.col("doc_id")), 1), "tested-pairs")
+    placed = members.withColumn("part", F.col("doc_id"))
+    tested = stored(pivot_pairs(placed, 1), "tested-pairs")
     links = found = stored(confirmed(tested, texts, threshold), "links")
     draw = 0
     while not found.isEmpty():
@@ -158,7 +207,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
         pairs = stored(pivot_pairs(placed, PIVOT_SHARES, draw).join(tested, ["a", "b"], "left_anti"), "tested-pairs")
         found = stored(confirmed(pairs, texts, threshold), "links")
         tested, links = tested.unionByName(pairs), links.unionByName(found)
-    classes = connected_components(links)
+    rest = stored(pairs_apart(placed, texts, threshold).join(tested, ["a", "b"], "left_anti"), "pairs-apart")
+    classes = connected_components(links.unionByName(stored(confirmed(rest, texts, threshold), "links")))
 
     named = copies.join(classes.withColumnRenamed("node", "keep_id"), "keep_id", "left").select(
         "doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "keep_id")).alias("class_id"))

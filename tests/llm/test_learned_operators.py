@@ -46,6 +46,26 @@ def test_near_duplicate_classes(spark, docs, texts, no_docs):
     assert near_dedup.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_outlying_near_copies_meet(spark, monkeypatch):
+    """Pairs that are alike, but not like any other member of their one large bucket."""
+    monkeypatch.setattr(near_dedup, "signatures", lambda docs: docs.select("doc_id", F.expr("array(1L)").alias("bands")))
+    base = prose(70, 100)
+    rows = [(i, f"{base} {prose(i, 2)}") for i in range(100, 150)]
+    rows += [(i + k, f"{prose(i, 100)} {prose(i + k, 2)}") for i in range(0, 20, 2) for k in (0, 1)]
+    got = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {i: 100 if i >= 100 else i - i % 2 for i, _ in rows}
+
+
+def test_sketches_never_rule_out_a_similar_pair():
+    rng = random.Random(8)
+    for n in range(200):
+        words = prose(n, rng.randint(1, 300)).split() * rng.randint(1, 2)
+        other = [w if rng.random() > 0.03 else "new" for w in words]
+        (s, *x), (t, *y) = (near_dedup.sketch(*near_dedup.shingles(" ".join(w))).tolist() for w in (words, other))
+        differing = sum(((a ^ b) & (1 << 64) - 1).bit_count() for a, b in zip(x, y))
+        assert (s + t - differing) / (s + t + differing) >= near_dedup.similarity(" ".join(words), " ".join(other)) - 1e-12
+
+
 def test_signature_agreement_estimates_similarity():
     rng, gaps = random.Random(3), []
     for n in range(60):
