@@ -41,6 +41,10 @@ DROPPED_WORDS = frozenset(
     "header masthead topbar footer bottombar copyright comment comments disqus replies reply respond discussion "
     "cookie cookies consent gdpr notice notices notification alert popup modal overlay paywall "
     "share sharing social related recommended newsletter subscribe subscription signup login search hidden".split())
+# Those of them that a layout wrapper around the whole page may carry as well.
+LAYOUT_WORDS = frozenset(
+    "banner nav navbar navigation menu toolbar sidebar sidenav rail widget header masthead topbar footer bottombar "
+    "notice notices share sharing social related recommended discussion search".split())
 # Elements that may hold the article whatever their class says.
 HOLDERS = frozenset("html body main article".split())
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
@@ -49,19 +53,23 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 class Element:
     """A node of the page tree: children are elements and strings in page order."""
 
-    __slots__ = ("tag", "attrs", "parent", "children", "points", "length", "linked", "holds")
+    __slots__ = ("tag", "attrs", "parent", "children", "points", "length", "linked", "holds", "prose", "most")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], parent: Element | None) -> None:
         self.tag, self.attrs, self.parent = tag, attrs, parent
         self.children: list[Element | str] = []
         self.points = 0.0
-        self.length = self.linked = 0
+        self.length = self.linked = self.prose = 0
+        self.most = False
         self.holds = tag in ("article", "main", "h1")
 
     def words(self) -> set[str]:
-        """Lower-case words of the class and id."""
+        """Lower-case words of the class and id, without names such as has-sidebar that tell of other elements."""
         named = f"{self.attrs.get('class') or ''} {self.attrs.get('id') or ''}"
-        return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())) if named != " " else set()
+        if named == " ":
+            return set()
+        named = re.sub(r"([a-z])([A-Z])", r"\1-\2", named).lower()
+        return set(re.findall(r"[a-z]+", re.sub(r"(?<!\S)(has|with|without|no)[-_]\S*", "", named)))
 
     def link_density(self) -> float:
         return self.linked / self.length if self.length else 0.0
@@ -124,14 +132,21 @@ def is_clutter(element: Element, in_article: bool) -> bool:
         return not (in_article and element.holds)
     if re.search(r"display:none|visibility:hidden", (element.attrs.get("style") or "").replace(" ", "").lower()):
         return True
-    return not element.holds and not DROPPED_WORDS.isdisjoint(element.words())
+    marks = DROPPED_WORDS & element.words()
+    return bool(marks) and not element.holds and not (element.most and marks <= LAYOUT_WORDS)
 
 
 def prune(root: Element) -> None:
     """Take clutter out of the tree and sum up the text and link lengths of what is left."""
-    for element in reversed(list(in_page_order(root))):
-        if element.holds and element.parent is not None:
-            element.parent.holds = True
+    elements = list(in_page_order(root))
+    for element in reversed(elements):
+        element.prose += sum(len(c.strip()) for c in element.children if isinstance(c, str))
+        if element.parent is not None:
+            element.parent.holds |= element.holds
+            if element.tag != "a" and element.tag not in DROPPED:
+                element.parent.prose += element.prose
+    for element in elements:
+        element.most = 2 * element.prose > root.prose
     stack = [(root, False)]
     while stack:
         element, in_article = stack.pop()

@@ -102,6 +102,14 @@ def test_main_text(spark):
     assert sorted(got) == sorted((p[0], t, len(t)) for p, t in zip(pages, want))
 
 
+def test_layout_wrappers_keep_their_article():
+    text = "A long paragraph, with commas, that is the article of this page and holds most of its text."
+    for wrapper in ('class="has-sidebar"', 'id="page" class="with-nav"', 'class="sidebar-left"', 'class="hasWidget"'):
+        page = f'<body><div {wrapper}><div><h2>Title</h2><p>{text}</p></div><div class="sidebar">Elsewhere</div></div></body>'
+        assert main_text.main_text(page) == f"Title\n{text}", wrapper
+    assert main_text.main_text(f'<div><p>Short, but the article.</p></div><div class="comments"><p>{text}</p></div>') == "Short, but the article."
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up insults stand in a few sentences of the toxic texts; some are spelled out or altered."""
     insults, rng = ["blockhead", "numbskull", "scoundrel"], random.Random(1)
