@@ -3,7 +3,8 @@
 Every paragraph earns points for its length and its commas and passes them to its ancestors,
 in full to its parent and less with each level. An element's points are discounted by its link
 density, the share of its text that is inside links. The element with the most points is the
-article. Siblings that score well too, or that read like paragraphs, belong to it.
+article, or the article element around it, or a wrapper that holds little else but running text.
+Beside it, siblings that score well or read like text belong to it, with all that stands between.
 
 Navigation, forms, adverts, comments and the like are taken out of the tree first, by element
 name, role and the words of the class and id. Everything else inside the article is kept.
@@ -47,6 +48,8 @@ LAYOUT_WORDS = frozenset(
     "notice notices share sharing social related recommended discussion search".split())
 # Elements that may hold the article whatever their class says.
 HOLDERS = frozenset("html body main article".split())
+# Elements beside the article that are text by their kind, however short.
+TEXT_TAGS = frozenset("h2 h3 h4 h5 h6 p ul ol dl blockquote pre table figure".split())
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
 
@@ -198,21 +201,41 @@ def rank(element: Element) -> float:
     return element.points * (1 - element.link_density()) * bonus
 
 
-def article_parts(best: Element) -> list[Element]:
-    """The best container with those of its siblings that belong to the article."""
+def whole_article(best: Element) -> Element:
+    """The element around the best container that holds the article with its title and short parts."""
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        if named := [e for e in around if e.tag == tag]:
+            return named[0]
+    for above in around[1:]:
+        rest, linked = above.length - best.length, above.linked - best.linked
+        if above.tag in ("body", "html") or rest > best.length or linked > 0.25 * rest:
+            break
+        best = above
+    return best
+
+
+def article_parts(best: Element) -> list[Element | str]:
+    """The article with those of its siblings that belong to it, and what stands between them."""
+    enough = max(rank(best) * 0.2, 1.0)
+    best = whole_article(best)
     if best.parent is None or best.tag in ("body", "main"):
         return [best]
-    enough = max(rank(best) * 0.2, 1.0)
 
-    def belongs(s: Element) -> bool:
-        if s is best or s.link_density() < 0.25 and rank(s) >= enough:
+    def belongs(s: Element | str) -> bool:
+        if s is best or isinstance(s, Element) and s.tag == "h1":
             return True
-        return s.tag == "p" and s.link_density() < 0.25 and s.length > 80 or s.tag == "h1"
+        return isinstance(s, Element) and s.length > 0 and s.link_density() < 0.25 and (s.tag in TEXT_TAGS or rank(s) >= enough)
 
-    return [s for s in best.parent.children if isinstance(s, Element) and belongs(s)]
+    siblings = best.parent.children
+    kept = {i for i, s in enumerate(siblings) if belongs(s)}
+    first, last = min(kept), max(kept)
+    return [s for i, s in enumerate(siblings) if i in kept or first < i < last and (isinstance(s, str) or s.link_density() < 0.25)]
 
 
-def blocks(parts: list[Element]) -> Iterator[str]:
+def blocks(parts: list[Element | str]) -> Iterator[str]:
     """The text blocks of the given elements in page order, white space made single."""
     pieces: list[str] = []
     stack: list[Element | str | None] = list(reversed(parts))

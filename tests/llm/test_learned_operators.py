@@ -110,6 +110,16 @@ def test_layout_wrappers_keep_their_article():
     assert main_text.main_text(f'<div><p>Short, but the article.</p></div><div class="comments"><p>{text}</p></div>') == "Short, but the article."
 
 
+def test_short_parts_beside_the_longest_container_stay():
+    long = "A long paragraph, with commas, that outweighs, by far, the short parts around it. " * 5
+    title, parts = "<header><h1>Title</h1></header>", "<h2>Part</h2><ul><li>one</li></ul><section><p>Short.</p></section><p>End.</p>"
+    body = f'<div class="entry-content"><p>{long}</p></div>'
+    want = f"{long.strip()}\nPart\none\nShort.\nEnd."
+    assert main_text.main_text(f"<body><article>{title}{body}{parts}</article></body>") == f"Title\n{want}"
+    assert main_text.main_text(f"<body><div><h2>Title</h2>{body}{parts}</div><div><a href=/>Home</a></div></body>") == f"Title\n{want}"
+    assert main_text.main_text(f"<body><h2>Title</h2>{body}{parts}<ul><li><a href=/>Home</a></li></ul></body>") == f"Title\n{want}"
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up insults stand in a few sentences of the toxic texts; some are spelled out or altered."""
     insults, rng = ["blockhead", "numbskull", "scoundrel"], random.Random(1)
