@@ -84,7 +84,8 @@ def phrase_candidates(index: DataFrame, rare: DataFrame) -> DataFrame:
         index.join(broadcast_if_small(rare, BROADCAST_ROWS), "term")
         .groupBy("phrase", "doc_id", (F.col("position") - F.col("offset")).alias("start"))
         .agg(F.count(F.lit(1)).alias("found"), F.first("wanted").alias("wanted"))
-        .where("found = wanted AND start >= 0")
+        # Rows that share an id add up, so there can be more than wanted.
+        .where("found >= wanted AND start >= 0")
         .select("phrase", "doc_id", "start")
     )
 
@@ -141,9 +142,11 @@ def contamination(
     # Only the ids are broadcast: the places of a long document can be many. Documents without
     # any are not shuffled.
     places = stored(places, "candidate-places")
-    ids = broadcast_if_small(places.select("doc_id"), BROADCAST_ROWS)
-    judged = corpus.join(ids, "doc_id", "left_semi").join(places, "doc_id", "left").unionByName(
-        corpus.join(ids, "doc_id", "left_anti"), allowMissingColumns=True)
+    places = places.withColumnRenamed("doc_id", "place_id")
+    ids = broadcast_if_small(places.select("place_id"), BROADCAST_ROWS)
+    same = F.col("doc_id").eqNullSafe(F.col("place_id"))
+    judged = corpus.join(ids, same, "left_semi").join(places, same, "left").drop("place_id").unionByName(
+        corpus.join(ids, same, "left_anti"), allowMissingColumns=True)
     return (
         judged.select("doc_id", F.size("words").cast("bigint").alias("n_words"), F.coalesce(found, F.array()).alias("found"))
         .select("doc_id", "n_words", F.size(hit).cast("bigint").alias("n_hit"), items.alias("item_ids"))

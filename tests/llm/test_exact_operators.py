@@ -84,6 +84,14 @@ def test_contamination(spark, docs, texts, no_docs):
     assert not decontaminate.contamination(docs, benchmark.where("item_id = 3")).where("contaminated").count()
 
 
+def test_contamination_of_rows_that_share_an_id_or_have_none(spark):
+    passage = "one two three four five six seven eight nine ten"
+    given = [(1, f"a {passage}"), (1, f"a {passage}"), (2, passage), (2, "clean"), (None, passage), (None, "clean"), (3, "clean")]
+    docs = spark.createDataFrame(given, "doc_id bigint, text string")
+    found = decontaminate.contamination(docs, spark.createDataFrame([(7, passage)], "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_hit) for r in found) == [(0, 0), (0, 10), (1, 10), (1, 10), (2, 0), (2, 10), (3, 0)]
+
+
 def test_proximity_matches(spark):
     corpus = spark.createDataFrame([(1, "a rare b gem c"), (2, "rare x y gem"), (3, "gem a b c d e f g rare"), (4, "rare b gem")], "doc_id bigint, text string")
     tokens = corpus.select("doc_id", decontaminate.words("text").alias("words"))
