@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from lendwise.llm.common import body, stored
 from lendwise.llm.prefix_bpe import in_groups
 from lendwise.llm.shingles import mix, word_hashes
+from lendwise.session import run_dir, scratch_root
 from lendwise.sources.tables import read_input
 
 TOP = 10
@@ -153,6 +154,19 @@ def upper_bounds(queries: Queries, flat: tuple[np.ndarray, np.ndarray, np.ndarra
     return bounds
 
 
+def stored_blocks(docs: DataFrame) -> DataFrame:
+    """The index of ``docs``, written to the shared scratch area.
+
+    A block takes up to megabytes, so a session of its own hands Python only a few at once.
+    """
+    blocks, path = signature_blocks(docs), run_dir(docs.sparkSession, "signature-blocks")
+    blocks.write.parquet(path)
+    session = docs.sparkSession.newSession()
+    session.conf.set("spark.checkpoint.dir", scratch_root(docs.sparkSession))
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    return session.read.schema(blocks.schema).parquet(path)
+
+
 def _ranked(rows: DataFrame, by: str, top: int) -> DataFrame:
     order = Window.partitionBy("query").orderBy(F.desc(by), F.asc("doc_id"))
     return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
@@ -228,7 +242,7 @@ def search(docs: DataFrame, items: DataFrame, top: int = TOP, id_col: str = "doc
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).alias("doc_id"), body(text_col).alias("text"))
     items = stored(items.select(F.col(item_id_col).alias("item_id"), body(item_text_col).alias("text")).distinct(), "search-items")
-    blocks = stored(signature_blocks(docs), "signature-blocks")
+    blocks = stored_blocks(docs)
     size = blocks.agg(F.sum(F.size("ids")).alias("documents"), F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda a, x: a + x)).alias("terms")).first()
     groups = math.ceil((items.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0) / QUERY_BYTES) if size.documents else 0
 
