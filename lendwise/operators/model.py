@@ -14,8 +14,11 @@ identically after a reload.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from lendwise.operators import stats
+from lendwise.session import materialize
 
 ID_COLUMNS = ("loan_id", "client_id")
 LABEL = "default_flag"
@@ -34,6 +38,8 @@ DEFAULT_MAX_ITER = 100
 # Newton stops when no coefficient moves by more than this (relative); the
 # quadratic convergence leaves the optimum far closer than this after the stop.
 DEFAULT_TOL = 1e-10
+# Rows of the sample whose optimum starts the fit, about.
+START_ROWS = 20_000
 DEFAULT_TEST_SHARE = 0.25
 DEFAULT_SEED = 42
 # Hash-prefix buckets that spread each class over many tasks when ranking.
@@ -243,13 +249,16 @@ class Preprocessing:
 def fit_preprocessing(fit: DataFrame, label: str = LABEL, ids: tuple[str, ...] = ID_COLUMNS) -> Preprocessing:
     """Learn medians, scales, modes and levels on the fit set; drop all-NULL features."""
     numeric, categorical = column_roles(fit.schema, label, ids)
-    dropped = all_null_features(fit, numeric + categorical)
-    numeric = [c for c in numeric if c not in dropped]
-    categorical = [c for c in categorical if c not in dropped]
     medians = stats.medians_dict(stats.exact_medians(fit, numeric))
+    counts = stats.category_counts(fit, categorical).collect() if categorical else []
+    # A feature without any value has no median and no counts.
+    present = medians.keys() | {r["feature"] for r in counts}
+    dropped = [c for c in numeric + categorical if c not in present]
+    numeric = [c for c in numeric if c in present]
+    categorical = [c for c in categorical if c in present]
     scales = {r["feature"]: float(r["scale"]) for r in stats.population_scales(fit, medians).collect()}
-    modes = stats.modes_dict(stats.category_modes(fit, categorical)) if categorical else {}
-    levels = stats.levels_dict(stats.category_levels(fit, modes), categorical) if categorical else {}
+    modes = {f: min((-r["n"], r["value"]) for r in counts if r["feature"] == f)[1] for f in categorical}
+    levels = {f: sorted(r["value"] for r in counts if r["feature"] == f) for f in categorical}
     return Preprocessing(numeric, categorical, medians, scales, modes, levels, sorted(dropped))
 
 
@@ -294,26 +303,6 @@ def _margin_sql(pre: Preprocessing, intercept: float, beta: list[float]) -> str:
     return " + ".join(parts)
 
 
-def _margin_sql_for_fit(pre: Preprocessing, theta: list[float]) -> str:
-    """The linear predictor with the coefficients held in one array constant.
-
-    The array folds to a single literal that generated code reads by
-    reference, so every Newton pass runs the same compiled code whatever the
-    coefficient values.
-    """
-    coef = "array(" + ", ".join(_sql_double(t) for t in theta) + ")"
-    parts = [f"element_at({coef}, 1)"]
-    for i, f in enumerate(pre.numeric):
-        parts.append(f"element_at({coef}, {i + 2}) * `_num_{f}`")
-    offset = 1 + len(pre.numeric)
-    for f in pre.categorical:
-        levels = "array(" + ", ".join(_sql_string(lv) for lv in pre.levels[f]) + ")"
-        pos = f"array_position({levels}, `_cat_{f}`)"
-        parts.append(f"(CASE WHEN {pos} > 0 THEN element_at({coef}, CAST({pos} AS INT) + {offset}) ELSE 0.0D END)")
-        offset += len(pre.levels[f])
-    return " + ".join(parts)
-
-
 def scoring_stage(pre: Preprocessing, intercept: float, beta: list[float]) -> SQLTransformer:
     """A SQL stage turning imputed columns into ``pd_score`` = 1 / (1 + exp(-margin))."""
     margin = _margin_sql(pre, intercept, beta)
@@ -342,111 +331,66 @@ class FittedModel:
         return score_with(self.pipeline, dataset)
 
 
-def _newton_pass(prepared: DataFrame, pre: Preprocessing, margin_sql: str, label: str, weight: str):
-    """Sums of one Newton step in a single grouping-sets aggregate.
+def _design_rows(prepared: DataFrame, pre: Preprocessing, label: str) -> DataFrame:
+    """Numeric features, the vector position of each category level (NULL for an unseen one), label and weight."""
+    columns = [F.col(f"`_num_{f}`") for f in pre.numeric]
+    offset = len(pre.numeric)
+    for f in pre.categorical:
+        slots = F.create_map(*[F.lit(x) for i, lv in enumerate(pre.levels[f]) for x in (lv, float(offset + i))])
+        columns.append(F.element_at(slots, F.col(f"`_cat_{f}`")).alias(f"_slot_{f}"))
+        offset += len(pre.levels[f])
+    return prepared.select(*columns, F.col(label).cast("double").alias("_y"), F.col("class_weight").alias("_w"))
 
-    With one-hot blocks the Hessian needs, besides the numeric moments, only
-    the curvature mass of each level and of each pair of levels of two
-    features. Grouping sets over no column, each categorical column and each
-    pair of them give all of it in one pass; the result has one row per
-    observed level or level pair, never one per data row.
-    """
-    m = F.expr(f"({margin_sql})")
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-    y = F.col(label).cast("double")
-    w = F.col(weight)
-    nums = [f"_num_{f}" for f in pre.numeric]
-    cats = [f"_cat_{f}" for f in pre.categorical]
-    rows = prepared.select(
-        *[F.col(f"`{c}`") for c in nums + cats],
-        (w * (p - y)).alias("_r"),
-        (w * p * (F.lit(1.0) - p)).alias("_s"),
-        (w * (F.log1p(F.exp(-F.abs(m))) + F.greatest(m, F.lit(0.0)) - y * m)).alias("_l"),
-    )
-    r, s_ = F.col("_r"), F.col("_s")
-    aggs = [F.grouping_id().alias("_gid"), F.sum("_l").alias("loss"), F.sum(r).alias("g"), F.sum(s_).alias("h")]
-    for i, a in enumerate(nums):
-        xa = F.col(f"`{a}`")
-        aggs.append(F.sum(r * xa).alias(f"g{i}"))
-        aggs.append(F.sum(s_ * xa).alias(f"h{i}"))
-        for j in range(i, len(nums)):
-            aggs.append(F.sum(s_ * xa * F.col(f"`{nums[j]}`")).alias(f"h{i}_{j}"))
-    sets = [[]] + [[c] for c in cats] + [[cats[i], cats[j]] for i in range(len(cats)) for j in range(i + 1, len(cats))]
-    if cats:
-        out = rows.groupingSets(sets, *cats).agg(*aggs)
-    else:
-        out = rows.agg(*aggs)
-    return out.collect()
-
-
-def _newton_fit(
-    prepared: DataFrame,
-    pre: Preprocessing,
-    c: float,
-    max_iter: int,
-    tol: float,
-    label: str,
-    weight: str,
-):
+
+def _newton_sums(rows: np.ndarray, n_numeric: int, theta: np.ndarray) -> np.ndarray:
+    """Weighted loss, gradient and Hessian of ``rows`` at ``theta``, in one flat array."""
+    x = np.zeros((len(rows), len(theta)))
+    x[:, 0] = 1
+    x[:, 1 : 1 + n_numeric] = rows[:, :n_numeric]
+    for slot in rows[:, n_numeric:-2].T:
+        known = np.flatnonzero(~np.isnan(slot))
+        x[known, 1 + slot[known].astype(int)] = 1
+    y, w, m = rows[:, -2], rows[:, -1], x @ theta
+    p = 1 / (1 + np.exp(-m))
+    loss = w @ (np.logaddexp(0, m) - y * m)
+    return np.concatenate([[loss], (w * (p - y)) @ x, (x.T @ (x * (w * p * (1 - p))[:, None])).ravel()])
+
+
+def _spark_sums(design: DataFrame, n_numeric: int, theta: np.ndarray) -> np.ndarray:
+    """``_newton_sums`` over a whole table: one small array per partition, added up by Spark."""
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [_newton_sums(batch.to_numpy(float), n_numeric, theta) for batch in batches if len(batch)]
+        if sums:
+            yield pd.DataFrame({"part": [np.sum(sums, axis=0)]})
+
+    cells = design.mapInPandas(partial, "part array<double>").select(F.posexplode("part"))
+    found = np.zeros(1 + len(theta) + len(theta) ** 2)
+    for r in cells.groupBy("pos").agg(F.sum("col").alias("total")).collect():
+        found[r["pos"]] = r["total"]
+    return found
+
+
+def _newton_fit(sums: Callable[[np.ndarray], np.ndarray], start: np.ndarray, c: float, max_iter: int, tol: float) -> tuple[np.ndarray, int]:
     """Newton's method on ``C * sum(w * logloss) + 0.5 * ||beta||^2`` (intercept unpenalised).
 
-    Each iteration is one aggregate pass returning the loss, gradient and
-    Hessian pieces; the small (p + 1) x (p + 1) solve runs on the driver.
+    ``sums`` gives the data's part at a point; the small (p + 1) x (p + 1) solve runs here.
     """
-    import numpy as np
-
-    n_num = len(pre.numeric)
-    index = {}
-    pos = 1 + n_num
-    for f in pre.categorical:
-        for lv in pre.levels[f]:
-            index[(f, lv)] = pos
-            pos += 1
-    d = pos
-    n_cat = len(pre.categorical)
-    theta = np.zeros(d)
-    prev_loss = None
-    step = np.zeros(d)
+    theta, step, best = start, np.zeros(len(start)), np.inf
+    penalty = np.diag([0.0] + [1.0] * (len(theta) - 1))
     for it in range(1, max_iter + 1):
-        rows = _newton_pass(prepared, pre, _margin_sql_for_fit(pre, [float(t) for t in theta]), label, weight)
-        g = np.zeros(d)
-        h = np.zeros((d, d))
-        loss = None
-        for row in rows:
-            grouped = [i for i in range(n_cat) if not (row["_gid"] >> (n_cat - 1 - i)) & 1]
-            if not grouped:
-                loss = c * row["loss"]
-                g[0] = c * row["g"]
-                h[0, 0] = c * row["h"]
-                for i in range(n_num):
-                    g[1 + i] = c * row[f"g{i}"]
-                    h[0, 1 + i] = h[1 + i, 0] = c * row[f"h{i}"]
-                    for j in range(i, n_num):
-                        h[1 + i, 1 + j] = h[1 + j, 1 + i] = c * row[f"h{i}_{j}"]
-            elif len(grouped) == 1:
-                f = pre.categorical[grouped[0]]
-                k = index[(f, row[f"_cat_{f}"])]
-                g[k] = c * row["g"]
-                h[0, k] = h[k, 0] = h[k, k] = c * row["h"]
-                for i in range(n_num):
-                    h[1 + i, k] = h[k, 1 + i] = c * row[f"h{i}"]
-            else:
-                fa, fb = (pre.categorical[i] for i in grouped)
-                ka, kb = index[(fa, row[f"_cat_{fa}"])], index[(fb, row[f"_cat_{fb}"])]
-                h[ka, kb] = h[kb, ka] = c * row["h"]
-        loss = loss + 0.5 * float(theta[1:] @ theta[1:])
-        if prev_loss is not None and loss > prev_loss * (1 + 1e-12) + 1e-300:
+        found = c * sums(theta)
+        loss = found[0] + 0.5 * float(theta[1:] @ theta[1:])
+        if loss > best * (1 + 1e-12) + 1e-300:
             # Overshoot: retreat halfway along the last step and re-evaluate.
             step = step / 2
             theta = theta + step
             if np.abs(step).max() < 1e-15:
                 break
             continue
-        g[1:] += theta[1:]
-        h[1:, 1:] += np.eye(d - 1)
-        step = np.linalg.solve(h, g)
-        theta = theta - step
-        prev_loss = loss
+        gradient = found[1 : 1 + len(theta)] + penalty @ theta
+        step = np.linalg.solve(found[1 + len(theta) :].reshape(penalty.shape) + penalty, gradient)
+        theta, best = theta - step, loss
         if np.abs(step).max() <= tol * max(1.0, np.abs(theta).max()):
             return theta, it
     raise ModelError(f"Newton solve did not converge in {max_iter} iterations")
@@ -472,7 +416,14 @@ def train_pd_model(
     weighted = with_class_weight(fit, label) if balanced else fit.withColumn("class_weight", F.lit(1.0))
     impute = pre.stages()[0]
     prepared = impute.transform(weighted)
-    theta, iters = _newton_fit(prepared, pre, c, max_iter, tol, label, "class_weight")
+    design, n_numeric = materialize(_design_rows(prepared, pre, label)), len(pre.numeric)
+    start = np.zeros(1 + len(pre.terms()))
+    n = design.count()
+    # The optimum of a sample, solved here, leaves few passes over all rows.
+    sample = design.where(F.rand(DEFAULT_SEED) < START_ROWS / max(n, 1)).limit(2 * START_ROWS).toPandas().to_numpy(float)
+    if len(sample) and len(np.unique(sample[:, -2])) == 2:
+        start, _ = _newton_fit(lambda theta: _newton_sums(sample, n_numeric, theta) * (n / len(sample)), start, c, max_iter, tol)
+    theta, iters = _newton_fit(lambda theta: _spark_sums(design, n_numeric, theta), start, c, max_iter, tol)
     intercept, beta = float(theta[0]), [float(b) for b in theta[1:]]
     pipeline = PipelineModel(stages=[impute, scoring_stage(pre, intercept, beta)])
     return FittedModel(pipeline, pre, intercept, beta, iters)

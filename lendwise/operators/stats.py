@@ -4,12 +4,11 @@ Every statistic is a distributed aggregate whose result is small (one row per
 feature, or per feature level). Features are first unpivoted into
 (feature, value) rows so one scan serves all features.
 
-The exact median never gathers a column into one buffer. It narrows a value
-range per feature: each pass counts the values of the current range in a fixed
-number of equal-width buckets (a map-side combined aggregate), prefix-sums the
-bucket counts per feature, and keeps only the bucket that holds the middle
-rank. The range shrinks by the bucket count every pass, so a handful of passes
-isolate the middle values exactly.
+The exact median never gathers a column into one buffer. A quantile sketch
+brackets the middle values; one more pass counts the values below the bracket
+and those inside it in equal-width buckets (a map-side combined aggregate),
+which nearly always isolates the middle values. If not, the bucket that holds
+them is the bracket of another pass.
 """
 
 from __future__ import annotations
@@ -51,87 +50,60 @@ def exact_medians(df: DataFrame, features: list[str], buckets: int = MEDIAN_BUCK
     """
     spark = df.sparkSession
     values = long_values(df, features)
+    # The sketch is at most one part in the accuracy off, so twice that on both sides brackets the middle.
+    margin = 2 / APPROX_MEDIAN_ACCURACY
     summary = values.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")
+        F.count(F.lit(1)).alias("m"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        F.percentile_approx("v", [0.5 - margin, 0.5 + margin], APPROX_MEDIAN_ACCURACY).alias("bracket"),
     ).collect()
-    # Per feature: value range, values below it, and the 0-based middle ranks.
-    state = {}
+    ranks = {r["feature"]: ((r["m"] - 1) // 2, r["m"] // 2) for r in summary}
+    whole = {r["feature"]: (r["min"], r["max"]) for r in summary}
+    brackets = {r["feature"]: tuple(r["bracket"]) for r in summary}
     result = {}
-    for r in summary:
-        m = r["m"]
-        state[r["feature"]] = {
-            "lo": r["lo"],
-            "hi": r["hi"],
-            "below": 0,
-            "ranks": ((m - 1) // 2, m // 2),
-        }
-    while state:  # every pass narrows each range, so the loop ends
-        for f, s in list(state.items()):
-            if s["lo"] == s["hi"]:
-                result[f] = s["lo"]
-                del state[f]
-        if not state:
-            break
+    while brackets:
         ranges = spark.createDataFrame(
-            [(f, s["lo"], s["hi"]) for f, s in state.items()], "feature string, lo double, hi double"
+            [(f, lo, hi, *ranks[f]) for f, (lo, hi) in brackets.items()],
+            "feature string, lo double, hi double, t1 long, t2 long",
         )
         # Halved arithmetic keeps (hi - lo) finite for any pair of finite doubles.
         width = F.col("hi") / 2 - F.col("lo") / 2
-        pos = (F.col("v") / 2 - F.col("lo") / 2) / width * buckets
-        bucket = F.least(F.greatest(F.floor(pos), F.lit(0)), F.lit(buckets - 1)).cast("int")
+        pos = F.coalesce(F.try_divide(F.col("v") / 2 - F.col("lo") / 2, width), F.lit(0.0)) * buckets
+        inside = F.least(F.floor(pos), F.lit(buckets - 1)).cast("int")
         hist = (
             values.join(F.broadcast(ranges), "feature")
-            .where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-            .groupBy("feature", bucket.alias("b"))
+            .where(F.col("v") <= F.col("hi"))
+            .groupBy("feature", "t1", "t2", F.when(F.col("v") < F.col("lo"), -1).otherwise(inside).alias("b"))
             .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
         )
         w = Window.partitionBy("feature").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
         hist = hist.withColumn("before", F.coalesce(F.sum("n").over(w), F.lit(0)))
-        targets = spark.createDataFrame(
-            [(f, s["ranks"][0] - s["below"], s["ranks"][1] - s["below"]) for f, s in state.items()],
-            "feature string, t1 long, t2 long",
-        )
-        hit = (
-            hist.join(F.broadcast(targets), "feature")
-            .where(
-                ((F.col("t1") >= F.col("before")) & (F.col("t1") < F.col("before") + F.col("n")))
-                | ((F.col("t2") >= F.col("before")) & (F.col("t2") < F.col("before") + F.col("n")))
-            )
-            .select("feature", "b", "n", "bmin", "bmax", "before", "t1", "t2")
-            .collect()
-        )
-        by_feature: dict[str, list] = {}
-        for h in hit:
-            by_feature.setdefault(h["feature"], []).append(h)
-        for f, rows in by_feature.items():
-            s = state[f]
-            rows.sort(key=lambda h: h["b"])
-            if len(rows) == 2:
-                # The middle ranks straddle two buckets: the last value of the
-                # first and the first value of the second.
-                result[f] = (rows[0]["bmax"] + rows[1]["bmin"]) / 2
-                del state[f]
-                continue
-            h = rows[0]
-            if h["bmin"] == h["bmax"]:
-                result[f] = h["bmin"]
-                del state[f]
-                continue
-            t1, t2 = h["t1"] - h["before"], h["t2"] - h["before"]
-            if t1 == 0 and t2 == 0:
-                result[f] = h["bmin"]
-                del state[f]
-                continue
-            if t1 == h["n"] - 1 and t2 == h["n"] - 1:
-                result[f] = h["bmax"]
-                del state[f]
-                continue
-            s["lo"], s["hi"] = h["bmin"], h["bmax"]
-            s["below"] += h["before"]
+        holds = [(F.col(t) >= F.col("before")) & (F.col(t) < F.col("before") + F.col("n")) for t in ("t1", "t2")]
+        hit = {f: [] for f in brackets}
+        for h in hist.where(holds[0] | holds[1]).orderBy("b").collect():
+            hit[h["feature"]].append(h)
+        for f, rows in hit.items():
+            t1, t2 = ranks[f]
+            found = [_value_at(h, t) for t in (t1, t2) for h in rows if h["before"] <= t < h["before"] + h["n"]]
+            if len(found) == 2 and None not in found:
+                result[f] = found[0] if found[0] == found[1] else (found[0] + found[1]) / 2
+                del brackets[f]
+            elif len(found) == 2 and rows[0]["b"] >= 0:
+                brackets[f] = (rows[0]["bmin"], rows[-1]["bmax"])
+            else:
+                brackets[f] = whole[f]
     rows = [(f, float(result[f])) for f in features if f in result]
     return spark.createDataFrame(rows, "feature string, median double")
 
 
+def _value_at(bucket, rank: int) -> float | None:
+    """The value of a rank inside a bucket, if its smallest and largest values tell."""
+    if rank == bucket["before"] or bucket["bmin"] == bucket["bmax"]:
+        return bucket["bmin"]
+    return bucket["bmax"] if rank == bucket["before"] + bucket["n"] - 1 else None
+
+
 def approx_medians(df: DataFrame, features: list[str], accuracy: int = APPROX_MEDIAN_ACCURACY) -> DataFrame:
     """Median estimate per feature with rank error at most ``1 / accuracy`` of the count.
 
@@ -169,18 +141,18 @@ def population_scales(df: DataFrame, medians: dict[str, float]) -> DataFrame:
     )
 
 
+def category_counts(df: DataFrame, features: list[str]) -> DataFrame:
+    """Rows ``n`` per text feature and non-NULL value (a combined aggregate)."""
+    values = long_text(df, features).where(F.col("value").isNotNull())
+    return values.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def category_modes(df: DataFrame, features: list[str]) -> DataFrame:
     """Most frequent non-NULL value per text feature; ties go to the smallest value.
 
-    Values are counted per (feature, value) with a combined aggregate; the
-    winner is the minimum of (-count, value), so no value list is gathered.
+    The winner is the minimum of (-count, value), so no value list is gathered.
     """
-    counts = (
-        long_text(df, features)
-        .where(F.col("value").isNotNull())
-        .groupBy("feature", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = category_counts(df, features)
     best = counts.groupBy("feature").agg(F.min(F.struct((-F.col("n")).alias("k"), F.col("value"))).alias("best"))
     return best.select("feature", F.col("best.value").alias("mode"))
 
