@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 from lendwise.functions.parsing import normalize_nulls
 from lendwise.operators import evaluation as ev
 from lendwise.operators import features as fx
+from lendwise.operators import history as hs
 from lendwise.operators import integrity as ig
 from lendwise.operators import model as md
+from lendwise.operators import portfolio as pf
 from lendwise.operators import stats as st
 from lendwise.operators import typing as ty
 from lendwise.operators.calibration import calibrated_scores
+from lendwise.operators.reasons import score_reasons as reasons_of
+from lendwise.operators.scorecard import scorecard_bins as bins_of
 from lendwise.operators.vintage import vintage_curves
 from lendwise.plans import scoring as sc
 from lendwise.plans import warehouse as wh
@@ -168,6 +172,26 @@ def payment_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return vintage_curves(ty.typed_instalments(raw_instalments(spark, data_dir)), _typed_apps(spark, data_dir))
 
 
+def arrears_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repayment features of every loan on every 90th day before its application."""
+    return hs.arrears_as_of(ty.typed_instalments(raw_instalments(spark, data_dir)), _typed_apps(spark, data_dir))
+
+
+def delinquency_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moves between arrears classes from one due day of a loan to the next."""
+    return hs.delinquency_transitions(ty.typed_instalments(raw_instalments(spark, data_dir)), _typed_apps(spark, data_dir))
+
+
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which day's payments settled which day's debts, oldest debt first."""
+    return hs.payment_allocation(raw_instalments(spark, data_dir), _typed_apps(spark, data_dir))
+
+
+def risk_decile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and observed default of ten equal classes of scored loans."""
+    return pf.risk_deciles(_typed_apps(spark, data_dir), stored_scores(spark, data_dir))
+
+
 def top_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-scored loans with their full scored rows."""
     return fx.top_risk(pd_scores_view(spark, data_dir))
@@ -287,6 +311,22 @@ def score_all_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.train_pd_model(fit).score(fit)
 
 
+def scorecard_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bins of every model feature with a monotone default rate, for a scorecard."""
+    return bins_of(fit_set(spark, data_dir))
+
+
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that raise each loan's score most above a typical loan's."""
+    fit = fit_set(spark, data_dir)
+    return reasons_of(fit, md.train_pd_model(fit))
+
+
+def score_drift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far a new scoring run moves the stored scores of each product type and region rating."""
+    return pf.score_drift(_typed_apps(spark, data_dir), stored_scores(spark, data_dir), score_all_loans(spark, data_dir))
+
+
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from the fitted model after saving it and reloading it in a separate session."""
     fit = fit_set(spark, data_dir)

@@ -114,10 +114,11 @@ def loan_keys(raw_apps: DataFrame) -> DataFrame:
     )
 
 
-def typed_instalments(raw: DataFrame, strict: bool = False) -> DataFrame:
+def typed_instalments(raw: DataFrame, strict: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed payments with days past due, for every record whose loan key is an integer.
 
-    Whether the loan exists is not checked; exact repeats stay as separate rows.
+    Whether the loan exists is not checked; exact repeats stay as separate rows. Raw columns
+    named in ``keep`` are passed on unchanged.
     """
     due = safe_int("DAYS_INSTALMENT", strict)
     pay = safe_int("DAYS_ENTRY_PAYMENT", strict)
@@ -128,6 +129,7 @@ def typed_instalments(raw: DataFrame, strict: bool = False) -> DataFrame:
         pay.alias("pay_day_offset"),
         safe_money("AMT_INSTALMENT").alias("due_amount"),
         safe_money("AMT_PAYMENT").alias("paid_amount"),
+        *keep,
     )
     typed = typed.withColumn("dpd_days", days_past_due("pay_day_offset", "due_day_offset"))
     return typed.where(F.col("loan_id").isNotNull())
