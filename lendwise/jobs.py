@@ -347,6 +347,11 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.holdout_metrics(model.score(test).join(test.select("loan_id", "default_flag"), "loan_id"))
 
 
+def boosted_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the default model and of boosted trees, both fitted on the training split, for every loan."""
+    return sc.compare_with_boosting(model_dataset(spark, data_dir), run_dir(spark, "boosted-model")).scores
+
+
 # --- warehouse, publishing and the scoring run ------------------------------
 
 

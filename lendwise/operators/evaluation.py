@@ -125,7 +125,7 @@ def _auc_from_groups(groups: DataFrame, order_col: str, within_bucket: bool) ->
         below = F.col("_neg_before") + F.coalesce(F.sum("neg").over(w_in), F.lit(0))
     else:
         below = F.col("_neg_before")
-    credit = (F.col("pos") * (2 * below + F.col("neg"))).cast("decimal(38,0)")
+    credit = F.col("pos").cast("decimal(18,0)") * (2 * below + F.col("neg")).cast("decimal(19,0)")
     agg = g.select(credit.alias("_credit"), "pos", "neg").agg(
         F.sum("_credit").alias("_num2"),
         F.sum("pos").alias("n_pos"),

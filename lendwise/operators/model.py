@@ -20,6 +20,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -40,6 +41,8 @@ DEFAULT_MAX_ITER = 100
 DEFAULT_TOL = 1e-10
 # Rows of the sample whose optimum starts the fit, about.
 START_ROWS = 20_000
+# Boosted trees: how many, how deep, and how much each one counts.
+BOOSTED_TREES, BOOSTED_DEPTH, BOOSTED_STEP = 20, 4, 0.2
 DEFAULT_TEST_SHARE = 0.25
 DEFAULT_SEED = 42
 # Hash-prefix buckets that spread each class over many tasks when ranking.
@@ -434,6 +437,19 @@ def score_with(pipeline: PipelineModel, dataset: DataFrame) -> DataFrame:
     return pipeline.transform(dataset).select("loan_id", "pd_score")
 
 
+def train_boosted_model(fit: DataFrame, pre: Preprocessing, seed: int = DEFAULT_SEED, trees: int = BOOSTED_TREES, depth: int = BOOSTED_DEPTH) -> PipelineModel:
+    """Gradient-boosted decision trees over the feature vector of ``pre``, with balanced classes."""
+    features = feature_pipeline(pre, fit)
+    ready = features.transform(with_class_weight(fit)).select("features", F.col(LABEL).cast("double").alias(LABEL), "class_weight")
+    booster = GBTClassifier(labelCol=LABEL, weightCol="class_weight", maxIter=trees, maxDepth=depth, stepSize=BOOSTED_STEP, seed=seed)
+    return PipelineModel(stages=[*features.stages, booster.fit(materialize(ready))])
+
+
+def boosted_scores(model: PipelineModel, dataset: DataFrame) -> DataFrame:
+    """``loan_id`` and the boosted trees' probability of default of every dataset row."""
+    return model.transform(dataset).select("loan_id", vector_to_array("probability")[1].alias("pd_score"))
+
+
 def save_model(model: FittedModel, path: str) -> None:
     """Persist preprocessing and classifier together as one ``PipelineModel`` folder."""
     model.pipeline.write().overwrite().save(path)
