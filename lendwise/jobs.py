@@ -52,13 +52,17 @@ def typed_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Applications dropped for a non-integer key, with their raw key text."""
-    return ty.rejected_applications(raw_applications(spark, data_dir))
+    """Applications dropped for a non-integer key, with their raw key text, as stored in quarantine."""
+    store = new_store(spark)
+    wh.quarantine(store, raw_applications(spark, data_dir))
+    return store.table(wh.REJECTED_APPLICATIONS)
 
 
 def rejected_instalments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repayment records dropped by the payment load, with the reason."""
-    return ty.rejected_instalments(raw_instalments(spark, data_dir), raw_applications(spark, data_dir))
+    """Repayment records dropped by the payment load, with the reason, as stored in quarantine."""
+    store = new_store(spark)
+    wh.quarantine(store, raw_applications(spark, data_dir), raw_instalments(spark, data_dir))
+    return store.table(wh.REJECTED_INSTALMENTS)
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:

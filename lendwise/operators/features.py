@@ -58,42 +58,30 @@ PD_SCORES_COLUMNS = [
     "pd_score",
     "default_flag",
 ]
+# Report names of loan columns in the scored rows.
+REPORT_NAMES = {"principal": "amt_credit", "annuity": "amt_annuity", "goods_price": "amt_goods_price"}
 EXPECTED_LOSS_COLUMNS = ["loan_id", "client_id", "PD", "EAD", "LGD", "EL"]
 
 
+def feature_expressions(thresholds: tuple[int, int, int] = DPD_THRESHOLDS) -> dict[str, str]:
+    """The SQL aggregates over payment rows that the repayment features are made of."""
+    return {
+        "n_instalments": "count(*)",
+        "_dpd_sum": "sum(bigint(coalesce(dpd_days, 0)))",
+        "max_dpd": "max(coalesce(dpd_days, 0))",
+        **{f"cnt_dpd{name}p": f"count_if(dpd_days >= {days})" for name, days in zip(DPD_THRESHOLDS, thresholds)},
+        "cnt_underpay": "count_if(coalesce(paid_amount, 0) < coalesce(due_amount, 0))",
+        "cnt_missed": "count_if(coalesce(paid_amount, 0) = 0)",
+    }
+
+
+# The aggregates above as feature columns. The integer mean is truncated, as an integer average of days is.
+FEATURE_SELECT = ["int(_dpd_sum div n_instalments) AS avg_dpd" if c == "avg_dpd" else c for c in FEATURE_COLUMNS]
+
+
 def feature_aggregates(thresholds: tuple[int, int, int] = DPD_THRESHOLDS) -> list:
     """The aggregate expressions of the repayment features, over payment rows."""
-    dpd = F.col("dpd_days")
-    dpd0 = F.coalesce(dpd, F.lit(0))
-    paid0 = F.coalesce(F.col("paid_amount"), F.lit(0))
-    due0 = F.coalesce(F.col("due_amount"), F.lit(0))
-    t30, t60, t90 = thresholds
-    return [
-        F.count(F.lit(1)).alias("n_instalments"),
-        F.sum(dpd0.cast("bigint")).alias("_dpd_sum"),
-        F.max(dpd0).alias("max_dpd"),
-        F.count_if(dpd >= t30).alias("cnt_dpd30p"),
-        F.count_if(dpd >= t60).alias("cnt_dpd60p"),
-        F.count_if(dpd >= t90).alias("cnt_dpd90p"),
-        F.count_if(paid0 < due0).alias("cnt_underpay"),
-        F.count_if(paid0 == 0).alias("cnt_missed"),
-    ]
-
-
-def finish_features(agg: DataFrame) -> DataFrame:
-    """Turn the aggregated sums into the feature columns, in their published order."""
-    return agg.select(
-        "loan_id",
-        "n_instalments",
-        # Integer mean: truncated, as an integer average of days is.
-        F.expr("_dpd_sum div n_instalments").cast("int").alias("avg_dpd"),
-        "max_dpd",
-        "cnt_dpd30p",
-        "cnt_dpd60p",
-        "cnt_dpd90p",
-        "cnt_underpay",
-        "cnt_missed",
-    )
+    return [F.expr(sql).alias(name) for name, sql in feature_expressions(thresholds).items()]
 
 
 def loan_pay_features(
@@ -105,7 +93,7 @@ def loan_pay_features(
     integer mean of days past due takes NULL as 0 and truncates.
     """
     agg = payments.groupBy("loan_id").agg(*feature_aggregates(thresholds))
-    return finish_features(agg)
+    return agg.selectExpr("loan_id", *FEATURE_SELECT)
 
 
 def features_of_known_loans(typed_inst: DataFrame, loans: DataFrame) -> DataFrame:
@@ -147,11 +135,7 @@ def pd_scores(dataset: DataFrame, scores: DataFrame) -> DataFrame:
     """The modelling rows with each loan's stored score and report names for the amounts."""
     s = scores.select(F.col("loan_id").try_cast("int").alias("loan_id"), "pd_score")
     return (
-        dataset.join(s, "loan_id", "left")
-        .withColumnRenamed("principal", "amt_credit")
-        .withColumnRenamed("annuity", "amt_annuity")
-        .withColumnRenamed("goods_price", "amt_goods_price")
-        .select(*PD_SCORES_COLUMNS)
+        dataset.join(s, "loan_id", "left").withColumnsRenamed(REPORT_NAMES).select(*PD_SCORES_COLUMNS)
     )
 
 
