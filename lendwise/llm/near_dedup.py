@@ -14,7 +14,7 @@ of their group: one per bucket, then several from random shares of the bucket, u
 no new link. That joins the bulk of a group with few pairs.
 
 What is still apart in a bucket is then compared in full. Each document has a sketch, the
-parities of its runs over 512 cells. The cells in which two sketches differ are a lower bound
+parities of its runs over 2,048 cells. The cells in which two sketches differ are a lower bound
 for the runs that only one of the documents has, so most pairs are ruled out without reading
 their texts, and none that reaches the threshold is.
 
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.llm.common import body, broadcast_if_small, stored
@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 24, 4
 PIVOT_SHARES = 8
-SKETCH_LONGS = 8
+SKETCH_LONGS = 32
 BROADCAST_IDS = 500_000
 
 # Cumulative probabilities of a Poisson count with mean 1: how many darts a unit square has.
@@ -101,70 +101,77 @@ def similarity(a: str, b: str) -> float:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``bands``, one hash per band, of every document with words."""
+    """``doc_id``, ``bands``, one hash per band, and ``sketch`` of every document with words."""
 
-    @F.pandas_udf("array<bigint>")
-    def bands(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("bands array<bigint>, sketch array<bigint>")
+    def sign(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            s = dart_signature(*shingles(text))
-            rows.append(run_hashes(s, BAND_ROWS)[::BAND_ROWS].view(np.int64) if len(s) else s.view(np.int64))
-        return pd.Series(rows, dtype=object)
+            runs = shingles(text)
+            s = dart_signature(*runs)
+            rows.append((run_hashes(s, BAND_ROWS)[::BAND_ROWS].view(np.int64), sketch(*runs)) if len(s) else ([], []))
+        return pd.DataFrame(rows, columns=["bands", "sketch"])
 
-    return docs.select("doc_id", bands("text").alias("bands"))
+    return docs.select("doc_id", sign("text").alias("_s")).select("doc_id", "_s.*")
 
 
 def bucket_members(signed: DataFrame) -> DataFrame:
-    """Documents that share a band with another: ``bucket``, ``doc_id`` and ``company``.
+    """Documents that share a band with another: ``bucket``, ``doc_id``, ``sketch`` and ``company``.
 
     ``company`` is the total size of a document's buckets.
     """
     rows = signed.select("doc_id", F.posexplode("bands").alias("band", "key")).select("doc_id", F.xxhash64("band", "key").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     rows = stored(rows.join(shared, "bucket"), "shared-buckets")
-    return rows.drop("size").join(rows.groupBy("doc_id").agg(F.sum("size").alias("company")), "doc_id")
+    own = rows.groupBy("doc_id").agg(F.sum("size").alias("company"), F.collect_set("bucket").alias("buckets"))
+    own = own.join(signed.groupBy("doc_id").agg(F.first("sketch").alias("sketch")), "doc_id")
+    return rows.drop("size").join(own, "doc_id")
 
 
-def pivot_pairs(members: DataFrame, shares: int, draw: int = 0) -> DataFrame:
-    """Pairs ``a`` < ``b`` of each member with the pivots of its bucket that are not in its ``part``.
+def may_reach(threshold: float, x: str, y: str) -> Column:
+    """Whether two documents may reach the threshold, by the cells in which their sketches differ."""
+    differing = sum((F.bit_count(F.col(x)[i].bitwiseXOR(F.col(y)[i])) for i in range(1, SKETCH_LONGS + 1)), F.lit(0))
+    total = F.col(x)[0] + F.col(y)[0]
+    # The slack keeps rounding from ruling out a pair that is right at the threshold.
+    return total - differing >= (threshold - 1e-9) * (total + differing)
 
-    Each random share of a bucket has one pivot; another ``draw`` deals other shares.
+
+def outlying(members: DataFrame) -> DataFrame:
+    """The members of each bucket with ``inner``: whether they are in its largest part. Buckets of one part are left out."""
+    parts = members.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts"))
+    return members.join(largest.where("parts > 1").drop("parts"), "bucket").withColumn("inner", F.col("part") == F.col("largest")).drop("largest")
+
+
+def pivot_pairs(members: DataFrame, threshold: float, shares: int, draw: int = 0) -> DataFrame:
+    """Pairs ``a`` < ``b`` of the outlying members with the pivots of their bucket that may reach the threshold.
+
+    Each random share of a bucket has one pivot; another ``draw`` deals other shares. Pairs in
+    one ``part`` are left out, and members of the largest part wait for the others to come to
+    them.
     """
     pivots = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id", F.lit(draw)), F.lit(shares)).alias("share")).agg(
-        F.max(F.struct("company", "doc_id", "part")).alias("pivot"))
-    pivots = pivots.select("bucket", F.col("pivot.doc_id").alias("pivot"), F.col("pivot.part").alias("pivot_part"))
-    return members.join(pivots, (members["bucket"] == pivots["bucket"]) & (F.col("part") != F.col("pivot_part"))).select(
+        F.max(F.struct("company", "doc_id", "part", "sketch")).alias("pivot"))
+    pivots = pivots.select(F.col("bucket").alias("in_bucket"), F.col("pivot.doc_id").alias("pivot"), F.col("pivot.part").alias("pivot_part"), F.col("pivot.sketch").alias("pivot_sketch"))
+    seeking = outlying(members).where("NOT inner") if draw else members
+    apart = (F.col("bucket") == F.col("in_bucket")) & (F.col("part") != F.col("pivot_part"))
+    return seeking.join(pivots, apart & may_reach(threshold, "sketch", "pivot_sketch")).select(
         F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")).distinct()
 
 
-def pairs_apart(members: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+def pairs_apart(members: DataFrame, threshold: float) -> DataFrame:
     """All pairs ``a`` < ``b`` that share a bucket but no ``part`` and may reach the threshold.
 
     Only the members outside the largest part of a bucket look for partners. A pair is
     returned for the smallest bucket that it shares, so once.
     """
-
-    @F.pandas_udf("array<bigint>")
-    def sketches(texts: pd.Series) -> pd.Series:
-        return pd.Series([sketch(*shingles(text)) for text in texts], dtype=object)
-
-    parts = members.groupBy("bucket", "part").agg(F.count(F.lit(1)).alias("size"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("size", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts"))
-    rows = stored(members.join(largest.where("parts > 1").drop("parts"), "bucket").select(
-        "bucket", "doc_id", "part", (F.col("part") == F.col("largest")).alias("inner")), "open-buckets")
-    own = rows.groupBy("doc_id").agg(F.collect_set("bucket").alias("buckets"))
-    own = own.join(docs, "doc_id").select("doc_id", "buckets", sketches("text").alias("sketch"))
-    rows = stored(rows.join(own, "doc_id"), "sketched-members")
-
+    rows = stored(outlying(members), "open-buckets")
     x, y = rows.where("NOT inner").alias("x"), rows.alias("y")
-    differing = sum((F.bit_count(F.col("x.sketch")[i].bitwiseXOR(F.col("y.sketch")[i])) for i in range(1, SKETCH_LONGS + 1)), F.lit(0))
-    total = F.col("x.sketch")[0] + F.col("y.sketch")[0]
     return x.join(
         y,
         (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.part") != F.col("y.part"))
         & (F.col("y.inner") | (F.col("x.doc_id") < F.col("y.doc_id")))
-        # The slack keeps rounding from ruling out a pair that is right at the threshold.
-        & (total - differing >= (threshold - 1e-9) * (total + differing))
+        & may_reach(threshold, "x.sketch", "y.sketch")
         & (F.array_min(F.array_intersect("x.buckets", "y.buckets")) == F.col("x.bucket")),
     ).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
 
@@ -197,17 +204,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = stored(distinct.join(broadcast_if_small(ids, BROADCAST_IDS), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "bucketed-texts")
 
     placed = members.withColumn("part", F.col("doc_id"))
-    tested = stored(pivot_pairs(placed, 1), "tested-pairs")
+    tested = stored(pivot_pairs(placed, threshold, 1), "tested-pairs")
     links = found = stored(confirmed(tested, texts, threshold), "links")
     draw = 0
     while not found.isEmpty():
         draw += 1
         parts = connected_components(links).select(F.col("node").alias("doc_id"), "component")
         placed = members.join(parts, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
-        pairs = stored(pivot_pairs(placed, PIVOT_SHARES, draw).join(tested, ["a", "b"], "left_anti"), "tested-pairs")
+        pairs = stored(pivot_pairs(placed, threshold, PIVOT_SHARES, draw).join(tested, ["a", "b"], "left_anti"), "tested-pairs")
         found = stored(confirmed(pairs, texts, threshold), "links")
         tested, links = tested.unionByName(pairs), links.unionByName(found)
-    rest = stored(pairs_apart(placed, texts, threshold).join(tested, ["a", "b"], "left_anti"), "pairs-apart")
+    rest = stored(pairs_apart(placed, threshold).join(tested, ["a", "b"], "left_anti"), "pairs-apart")
     classes = connected_components(links.unionByName(stored(confirmed(rest, texts, threshold), "links")))
 
     named = copies.join(classes.withColumnRenamed("node", "keep_id"), "keep_id", "left").select(

@@ -48,7 +48,8 @@ def test_near_duplicate_classes(spark, docs, texts, no_docs):
 
 def test_outlying_near_copies_meet(spark, monkeypatch):
     """Pairs that are alike, but not like any other member of their one large bucket."""
-    monkeypatch.setattr(near_dedup, "signatures", lambda docs: docs.select("doc_id", F.expr("array(1L)").alias("bands")))
+    signatures = near_dedup.signatures
+    monkeypatch.setattr(near_dedup, "signatures", lambda docs: signatures(docs).withColumn("bands", F.expr("array(1L)")))
     base = prose(70, 100)
     rows = [(i, f"{base} {prose(i, 2)}") for i in range(100, 150)]
     rows += [(i + k, f"{prose(i, 100)} {prose(i + k, 2)}") for i in range(0, 20, 2) for k in (0, 1)]
