@@ -14,7 +14,9 @@ import json
 import os
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from math import inf
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +30,10 @@ VOCABULARY = "byte_bpe_50k.json"
 # The split pattern of byte-level pre-tokenisation.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # A worker forgets its words beyond this many, which bounds its memory at about 200 MB.
-MAX_CACHED_WORDS = 600_000
+MAX_CACHED_WORDS = 400_000
+
+# A word's ids, the same as decimal numbers joined by commas, and the bytes that they decode to.
+type Word = tuple[tuple[int, ...], str, bytes]
 
 
 def _byte_letters() -> dict[str, str]:
@@ -55,10 +60,10 @@ class ByteCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {t: i for t, i in self.ids.items() if i not in self.special.values()}
         self.bytes_of = {i: t.encode("latin-1") for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
-        self.encoder = PrefixEncoder(self.ids, lambda a, b: ranks.get((a, b)))
+        self.encoder = PrefixEncoder(self.ids, lambda a, b: ranks.get((a, b), inf))
         self.words = regex.compile(WORD_PATTERN)
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, Word] = {}
 
     def split(self, text: str) -> list[str]:
         """Words and special tokens of ``text`` in order."""
@@ -71,18 +76,34 @@ class ByteCodec:
         """Encode the words not met before, on one trie."""
         if len(self.known) > MAX_CACHED_WORDS:
             self.known.clear()
-        self.known |= {t: (i,) for t, i in self.special.items()}
+        self.known |= {t: self.word((i,)) for t, i in self.special.items()}
         new = {w.encode().decode("latin-1"): w for w in words if w not in self.known}
         for word, path in self.encoder.states(new):
-            self.known[new[word]] = tuple(self.ids[t] for t in tokens(path[-1]))
+            self.known[new[word]] = self.word(tuple([self.ids[t] for t in tokens(path[-1])]))
 
-    def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
-        """The ids of each text."""
+    def word(self, ids: tuple[int, ...]) -> Word:
+        """What is remembered of a word."""
+        return ids, ",".join(map(str, ids)), b"".join([self.bytes_of[i] for i in ids])
+
+    def words_of(self, texts: Iterable[str]) -> Iterator[list[Word]]:
+        """The encoded words of each text."""
         for group in in_groups(texts):
             split = [self.split(t) for t in group]
             self.learn(set(chain.from_iterable(split)))
             for words in split:
-                yield list(chain.from_iterable(map(self.known.__getitem__, words)))
+                yield list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each text."""
+        for words in self.words_of(texts):
+            yield [i for ids, _, _ in words for i in ids]
+
+    def digests(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
+        """Per text, the number of its ids, their SHA-256 and that of the text they decode to."""
+        for words in self.words_of(texts):
+            ids = ",".join([w[1] for w in words])
+            decoded = b"".join([w[2] for w in words]).decode("utf-8", "replace")
+            yield ids.count(",") + 1 if words else 0, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a sequence of ids; bytes that are not valid UTF-8 become U+FFFD."""
@@ -105,7 +126,8 @@ def encode_column(text: str | Column, path: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(codec(path).encode(texts)), dtype=object)
+        # Arrays take a quarter of the memory of lists.
+        return pd.Series([np.array(ids, np.int32) for ids in codec(path).encode(texts)], dtype=object)
 
     return encode(body(text))
 
@@ -130,10 +152,7 @@ def round_trip(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str
 
     @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pd.Series) -> pd.DataFrame:
-        c = codec(path)
-        sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
-        rows = [(len(ids), sha(",".join(map(str, ids))), sha(c.decode(ids))) for ids in c.encode(texts)]
-        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        return pd.DataFrame(list(codec(path).digests(texts)), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(id_col).alias("doc_id"), digests(body(text_col)).alias("_d")).select("doc_id", "_d.*")
 

@@ -17,6 +17,7 @@ import functools
 import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -44,9 +45,8 @@ class PrefixCounter:
         if any(SPACE in p.lstrip(SPACE) or "\n" in p for p in scores) or model.normalize(" ﬁ  a\n") != f"{SPACE * 2}ﬁ{SPACE * 2}a\n":
             raise ValueError("the model must keep texts as they are and mark spaces only at the start of its pieces")
 
-        def rank(a: str, b: str) -> float | None:
-            score = scores.get(a + b)
-            return None if score is None else -score
+        def rank(a: str, b: str) -> float:
+            return -scores.get(a + b, -inf)
 
         # A character outside the vocabulary stands for its UTF-8 bytes.
         self.encoder = PrefixEncoder(scores, rank, lambda t: 1 if t in scores else len(t.encode()))
