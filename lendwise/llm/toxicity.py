@@ -29,12 +29,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendwise.llm.common import body
+from lendwise.llm.common import body, broadcast_if_small, stored
 from lendwise.llm.prefix_bpe import in_groups
 from lendwise.sources.tables import read_input
 
 # The sample that the machine is fitted on: at most so many whole texts of each label.
 TOXIC_TEXTS, CLEAN_TEXTS = 800, 1_200
+# Hashes of toxic texts are broadcast up to this many; beyond it the documents are shuffled once.
+BROADCAST_TEXTS = 500_000
 LANDMARKS = 256
 REFITS = 6
 COST = 3000.0
@@ -276,8 +278,16 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that score below 0.5, all columns unchanged."""
-    return docs.where(score_column("text", fitted_model(docs, labels)) < 0.5)
+    """The rows of ``docs`` that score below 0.5, all columns unchanged.
+
+    Python only returns the hashes of toxic texts, which are stored. The documents are then
+    dropped without it, so no task holds Python's model and a Parquet writer's buffers at once.
+    """
+    text = body("text")
+    key = F.struct(F.xxhash64(text), F.xxhash64(F.reverse(text)))
+    toxic = docs.select(key.alias("toxic_text"), score_column("text", fitted_model(docs, labels)).alias("score")).where("score >= 0.5")
+    toxic = stored(toxic.select("toxic_text").distinct(), "toxic-texts")
+    return docs.join(broadcast_if_small(toxic, BROADCAST_TEXTS), key == F.col("toxic_text"), "left_anti")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
