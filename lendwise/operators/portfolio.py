@@ -53,7 +53,8 @@ def score_drift(loans: DataFrame, old: DataFrame, new: DataFrame, moved_shift: f
     one row of the running totals, and a large segment is spread over many tasks.
     """
     segment = ("product_type", "region_rating")
-    both = valid_scores(old, "old").join(valid_scores(new, "new"), "loan_id")
+    # Filters on a model's long score expression take the optimizer minutes, so the scores are stored first.
+    both = valid_scores(old, "old").join(valid_scores(materialize(new), "new"), "loan_id")
     rows = materialize(loans.select("loan_id", *segment).join(both, "loan_id", "left"))
     compared = F.col("old").isNotNull()
     summary = rows.groupBy(*segment).agg(
