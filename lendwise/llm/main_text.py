@@ -7,7 +7,8 @@ article, or the article element around it, or a wrapper that holds little else b
 Beside it, siblings that score well or read like text belong to it, with all that stands between.
 
 Navigation, forms, adverts, comments and the like are taken out of the tree first, by element
-name, role and the words of the class and id. Everything else inside the article is kept.
+name, role and the words of the class and id. Everything else inside the article is kept, and so
+are a form around the page and parts of the article that only carry a layout name.
 """
 
 from __future__ import annotations
@@ -33,19 +34,23 @@ ENDS = {
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
 DROPPED = frozenset(
-    "head script style noscript template svg math canvas iframe object audio video nav footer aside form button select textarea dialog menu".split())
-DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar form".split())
+    "head script style noscript template svg math canvas iframe object audio video nav footer aside button select textarea dialog menu".split())
+DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar toolbar".split())
 # Words of a class or id that mark what is not part of the article.
 DROPPED_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner "
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar sidenav rail widget "
-    "header masthead topbar footer bottombar copyright comment comments disqus replies reply respond discussion "
+    "header masthead topbar footer bottombar copyright discussion "
     "cookie cookies consent gdpr notice notices notification alert popup modal overlay paywall "
     "share sharing social related recommended newsletter subscribe subscription signup login search hidden".split())
 # Those of them that a layout wrapper around the whole page may carry as well.
 LAYOUT_WORDS = frozenset(
     "banner nav navbar navigation menu toolbar sidebar sidenav rail widget header masthead topbar footer bottombar "
     "notice notices share sharing social related recommended discussion search".split())
+# Words that mark what readers wrote, which goes whatever it holds.
+COMMENT_WORDS = frozenset("comment comments commentlist commentform disqus replies reply respond".split())
+# Names that tell of other elements or of a state, and those that page builders give to every part.
+OTHER_NAMES = re.compile(r"(?<!\S)(?:(?:has|with|without|no|elementor|et_pb|wp-block)[-_]\S*|\S*[-_](?:open|closed|enabled|disabled|on|off)(?!\S))")
 # Elements that may hold the article whatever their class says.
 HOLDERS = frozenset("html body main article".split())
 # Elements beside the article that are text by their kind, however short.
@@ -56,7 +61,7 @@ ARTICLE_WORDS = frozenset("article body content entry main post story text".spli
 class Element:
     """A node of the page tree: children are elements and strings in page order."""
 
-    __slots__ = ("tag", "attrs", "parent", "children", "points", "length", "linked", "holds", "prose", "most")
+    __slots__ = ("tag", "attrs", "parent", "children", "points", "length", "linked", "titled", "holds", "prose", "most")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], parent: Element | None) -> None:
         self.tag, self.attrs, self.parent = tag, attrs, parent
@@ -64,15 +69,15 @@ class Element:
         self.points = 0.0
         self.length = self.linked = self.prose = 0
         self.most = False
-        self.holds = tag in ("article", "main", "h1")
+        self.titled = self.holds = tag in ("main", "h1")
 
     def words(self) -> set[str]:
-        """Lower-case words of the class and id, without names such as has-sidebar that tell of other elements."""
+        """Lower-case words of the class and id, without names such as has-sidebar or comments-open."""
         named = f"{self.attrs.get('class') or ''} {self.attrs.get('id') or ''}"
         if named == " ":
             return set()
         named = re.sub(r"([a-z])([A-Z])", r"\1-\2", named).lower()
-        return set(re.findall(r"[a-z]+", re.sub(r"(?<!\S)(has|with|without|no)[-_]\S*", "", named)))
+        return set(re.findall(r"[a-z]+", OTHER_NAMES.sub("", named)))
 
     def link_density(self) -> float:
         return self.linked / self.length if self.length else 0.0
@@ -125,18 +130,34 @@ def in_page_order(top: Element) -> Iterator[Element]:
         stack.extend(c for c in reversed(element.children) if isinstance(c, Element))
 
 
+def is_comment(element: Element) -> bool:
+    """Whether an element is a reader's comment or a part of the page made for them."""
+    return element.tag not in ("html", "body", "main") and not element.titled and not COMMENT_WORDS.isdisjoint(element.words())
+
+
 def is_clutter(element: Element, in_article: bool) -> bool:
     """Whether an element is navigation, advertising or another part that isn't the article."""
-    if element.tag in DROPPED or "hidden" in element.attrs or element.attrs.get("aria-hidden") == "true":
+    if element.tag in DROPPED or "hidden" in element.attrs or element.attrs.get("aria-hidden") == "true" or is_comment(element):
         return True
     if element.tag in HOLDERS:
         return False
+    if element.tag == "form" or element.attrs.get("role") == "form":
+        return not (element.holds or element.most)
     if element.tag == "header" or element.attrs.get("role") in DROPPED_ROLES:
         return not (in_article and element.holds)
     if re.search(r"display:none|visibility:hidden", (element.attrs.get("style") or "").replace(" ", "").lower()):
         return True
     marks = DROPPED_WORDS & element.words()
-    return bool(marks) and not element.holds and not (element.most and marks <= LAYOUT_WORDS)
+    if not marks or element.holds:
+        return False
+    return not (marks <= LAYOUT_WORDS and (element.most or in_article and reads_like_text(element)))
+
+
+def reads_like_text(element: Element) -> bool:
+    """Whether an element has a heading or paragraph, and few links."""
+    inside = list(in_page_order(element))
+    linked = sum(e.prose for e in inside if e.tag == "a")
+    return linked <= 0.25 * (element.prose + linked) and any(e.tag in ("p", "h2", "h3", "h4", "h5", "h6") for e in inside)
 
 
 def prune(root: Element) -> None:
@@ -145,9 +166,16 @@ def prune(root: Element) -> None:
     for element in reversed(elements):
         element.prose += sum(len(c.strip()) for c in element.children if isinstance(c, str))
         if element.parent is not None:
-            element.parent.holds |= element.holds
-            if element.tag != "a" and element.tag not in DROPPED:
+            element.parent.titled |= element.titled
+            if element.tag != "a" and element.tag not in DROPPED and not is_comment(element):
                 element.parent.prose += element.prose
+    # Teasers of other pages may be article elements too; the longest one is the article.
+    articles = [e for e in elements if e.tag == "article" and not is_comment(e)]
+    if articles:
+        max(articles, key=lambda e: e.prose).holds = True
+    for element in reversed(elements):
+        if element.parent is not None:
+            element.parent.holds |= element.holds
     for element in elements:
         element.most = 2 * element.prose > root.prose
     stack = [(root, False)]

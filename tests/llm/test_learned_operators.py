@@ -121,6 +121,30 @@ def test_short_parts_beside_the_longest_container_stay():
     assert main_text.main_text(f"<body><h2>Title</h2>{body}{parts}<ul><li><a href=/>Home</a></li></ul></body>") == f"Title\n{want}"
 
 
+def test_common_page_layouts_return_exactly_their_article():
+    text = "A long paragraph, with commas, that is the article of this page and holds most of its text."
+    remark = "A reader's remark, which is long, and has commas, and more of them, than the article has."
+    article, want = f"<h1>Title</h1><p>{text}</p>", f"Title\n{text}"
+    comments = f'<section id="comments"><article class="comment"><p>{remark}</p><p>{remark}</p></article></section>'
+    widgets = "".join(f'<div class="elementor-widget elementor-widget-text"><p>{t}</p></div>' for t in (text, "Short.", text))
+    pages = {
+        f"<article>{article}</article>{comments}": want,
+        f'<article class="post comments-open">{article}{comments}</article>': want,
+        f'<div class="content">{article}</div>{comments}': want,
+        f'<form action="/page"><div><a href="/">Home</a></div><div class="content">{article}</div></form>': want,
+        f"<article>{article}<form><p>Your name, please</p></form></article>": want,
+        f"<article><h1>Title</h1>{widgets}</article>": f"{want}\nShort.\n{text}",
+        f'<div><div class="elementor-widget"><h1>Title</h1></div>{widgets}</div>': f"{want}\nShort.\n{text}",
+        f'<article>{article}<div class="content-header"><h2>Part</h2></div><p>{text}</p></article>': f"{want}\nPart\n{text}",
+        f'<article>{article}<div class="section-related-work"><h2>Related work</h2><p>{text}</p></div></article>': f"{want}\nRelated work\n{text}",
+        f'<article>{article}<div class="related"><h2>More</h2><p><a href="/b">Another page, of this site</a></p></div></article>': want,
+        f'<div class="content">{article}</div><ol class="commentlist"><li><p>{remark}</p></li></ol>': want,
+        f'<article>{article}</article><div class="sidebar"><article><h2>Teaser</h2><p>Short.</p></article></div>': want,
+    }
+    for page, expected in pages.items():
+        assert main_text.main_text(f"<html><body>{page}</body></html>") == expected, page
+
+
 def test_toxicity_on_held_out_texts(spark):
     """Made-up insults stand in a few sentences of the toxic texts; some are spelled out or altered."""
     insults, rng = ["blockhead", "numbskull", "scoundrel"], random.Random(1)
