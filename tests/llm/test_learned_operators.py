@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -179,6 +179,12 @@ def test_license_report(spark, no_docs):
         (2, "This work is licensed under the GNU General Public License, version 2.\nLicensed under CC BY-NC 4.0.", "CC-BY-NC,GPL"),
         (3, "licensed under the Apache License, Version 2.0", "Apache"), (4, None, ""), (5, "", ""), (6, "The driver showed a licence to the public", ""),
         (7, prose(9, 20_000), ""), (8, "The general public was under the weather", ""),
+        (9, "// SPDX-License-Identifier: MIT", "MIT"), (10, "MIT License\n\nCopyright 2020 the authors", "MIT"), (11, "# SPDX-License-Identifier: Apache-2.0", "Apache"),
+        (12, "BSD-3-Clause", "BSD"), (13, "Licensed under the MIT License or the Apache License, Version 2.0", "Apache,MIT"), (14, "ISC License", "ISC"),
+        (15, "Boost Software License - Version 1.0", "BSL"), (16, "under the terms of the Eclipse Public License", "EPL"), (17, "zlib License", "Zlib"),
+        (18, "This is free and unencumbered software released into the public domain.", "Unlicense"), (19, "GNU Lesser General Public License", "LGPL"),
+        (20, "Licensed under CC BY-ND 4.0", "CC-BY-ND"), (21, "SPDX-License-Identifier: MIT OR Apache-2.0", "Apache,MIT"),
+        (22, "This library is licensed under the GNU Lesser General Public License", "LGPL"), (23, "licensed under the GNU Affero General Public License", "AGPL"),
     ]
     df = spark.createDataFrame(rows + noise, "doc_id bigint, text string, words string")
     got = {r.doc_id: r.licenses for r in license_scan.license_report(df).collect()}
@@ -186,6 +192,17 @@ def test_license_report(spark, no_docs):
     assert license_scan.license_report(no_docs).count() == 0
 
 
+def test_every_confirmed_paragraph_has_a_needed_word():
+    """Dropping the telling words first from each notice must still leave one, while the paragraph confirms it."""
+    needed = set(license_scan.needed_words())
+    for notice in chain.from_iterable(license_scan.NOTICES.values()):
+        words = license_scan.notice_words(notice)
+        left = sorted(words, key=lambda w: w in needed)
+        while len(left) - 1 >= license_scan.CONFIRMED_SHARE * len(words):
+            left.pop()
+        assert needed & set(left), notice
+
+
 def test_operators_keep_null_ids(spark, docs):
     odd = docs.unionByName(docs.where("doc_id = 1").withColumn("doc_id", F.lit(None).cast("bigint")))
     classes = near_dedup.near_duplicate_classes(odd).where("doc_id IS NULL").collect()
