@@ -18,6 +18,7 @@ from lendwise.operators import features as fx
 from lendwise.operators import history as hs
 from lendwise.operators import integrity as ig
 from lendwise.operators import model as md
+from lendwise.operators import losses
 from lendwise.operators import portfolio as pf
 from lendwise.operators import stats as st
 from lendwise.operators import typing as ty
@@ -171,6 +172,11 @@ def expected_loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.expected_loss_by_segment(fx.expected_loss(apps, stored_scores(spark, data_dir)), apps)
 
 
+def loss_given_default(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of defaulted earlier credits was lost per product type, and expected loss with that."""
+    return losses.loss_given_default(raw_instalments(spark, data_dir), _typed_apps(spark, data_dir), stored_scores(spark, data_dir))
+
+
 def payment_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of loans past due by 30, 60 and 90 days at each instalment number, per product type."""
     return vintage_curves(ty.typed_instalments(raw_instalments(spark, data_dir)), _typed_apps(spark, data_dir))

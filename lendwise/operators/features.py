@@ -139,21 +139,23 @@ def pd_scores(dataset: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def expected_loss(loans: DataFrame, scores: DataFrame, lgd: float = DEFAULT_LGD) -> DataFrame:
+def expected_loss(loans: DataFrame, scores: DataFrame, lgd: float = DEFAULT_LGD, keep: tuple[str, ...] = ()) -> DataFrame:
     """Expected loss per loan: PD (stored score, or 0) times LGD times EAD (the principal).
 
+    ``keep`` names further loan columns to return.
     Reads only loans and scores, so no repayment aggregate runs for it.
     """
     s = scores.select(F.col("loan_id").try_cast("int").alias("loan_id"), "pd_score")
     pd_ = F.coalesce(F.col("pd_score"), F.lit(0.0))
     lgd_ = F.lit(float(lgd))
-    return loans.select("loan_id", "client_id", "principal").join(s, "loan_id", "left").select(
+    return loans.select("loan_id", "client_id", "principal", *keep).join(s, "loan_id", "left").select(
         "loan_id",
         "client_id",
         pd_.alias("PD"),
         F.col("principal").alias("EAD"),
         lgd_.alias("LGD"),
         (pd_ * lgd_ * F.col("principal").cast("double")).alias("EL"),
+        *keep,
     )
 
 
