@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from lendwise.functions.parsing import normalize_nulls
 from lendwise.operators.integrity import IntegrityError
 from lendwise.operators import features as fx
+from lendwise.operators import typing as ty
 from lendwise.plans import scoring as sc
 from lendwise.plans import warehouse as wh
 from lendwise.sources import files
 from lendwise.sources.store import Store, append_conformed
 from lendwise.sources.tables import raw_applications, raw_instalments, stored_scores
-from lendwise.streaming.jobs import EXPECTED_LOSS, expected_loss_stream, ingest_raw
+from lendwise.streaming.jobs import EXPECTED_LOSS, expected_loss_stream, ingest_raw, loan_features_stream
 
 
 def fresh_store(spark):
@@ -149,3 +150,16 @@ def test_latest_file_wins_in_the_score_stream(spark):
         spark.range(1, size + 1, 1, 1).select(F.col("id").alias("loan_id"), F.lit(score).alias("pd_score")).write.mode("append").parquet(f"{root}/landing")
     expected_loss_stream(store, f"{root}/landing", loans, f"{root}/checkpoint").awaitTermination()
     assert [r.PD for r in store.table(EXPECTED_LOSS).collect()] == [0.3]
+
+
+def test_feature_stream_counts_late_payments_and_restarts(spark):
+    store, root = fresh_store(spark), tempfile.mkdtemp(prefix="lendwise-stream-")
+    loans = spark.createDataFrame([(1,), (2,)], "loan_id int")
+    columns = ", ".join(f"{c} string" for c in ty.INSTALMENT_RAW_COLUMNS)
+    deliveries = [[("9", "1", "1", "1", "-100", "-60", "50", "50"), ("9", "3", "1", "1", "-100", "-60", "50", "50")],
+                  [("9", "1", "1", "2", "-200", "-205", "50", "20"), ("9", "2", "1", "1", "-10", None, "50", None)]]
+    for rows in deliveries:
+        spark.createDataFrame(rows, columns).write.mode("append").option("header", True).csv(f"{root}/landing")
+        loan_features_stream(store, f"{root}/landing", loans, f"{root}/checkpoint").awaitTermination()
+    got = store.table(wh.LOAN_FEATURES).select("loan_id", "n_instalments", "avg_dpd", "max_dpd", "cnt_dpd30p", "cnt_underpay", "cnt_missed")
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 20, 40, 1, 1, 0), (2, 1, 0, 0, 0, 1, 1)]
