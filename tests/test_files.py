@@ -46,6 +46,33 @@ def test_loads_take_line_breaks_and_hide_unfinished_files(spark, table, tmp_path
     assert rows(files.raw_rows(store, "s")) == sorted(VALUES, key=lambda r: r[0])
 
 
+def test_large_files_are_shared_by_tasks_unless_values_hold_line_breaks(spark, tmp_path):
+    plain = spark.range(20_000).selectExpr("string(id) AS k", "concat('a, \"', id, '\"') AS v")
+    broken = plain.selectExpr("k", "concat(v, '\\n', k) AS v")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        for frame, shared in ((plain, True), (broken, False)):
+            path = str(tmp_path / str(shared))
+            files.export_csv(frame.coalesce(1), path)
+            got = files.read_raw_csv(spark, path, multi_line=True)
+            assert (got.rdd.getNumPartitions() > 1) == shared
+            assert rows(got) == rows(frame)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_manifest_files_are_loaded_side_by_side(spark, table, tmp_path, monkeypatch):
+    files.export_csv(table, str(tmp_path / "in"))
+    manifest = sorted(spark.read.text(str(tmp_path / "in")).inputFiles())
+    store, jobs_run, insert = jobs.new_store(spark, "raw"), [], type(jobs.new_store(spark, "raw")).insert
+    monkeypatch.setattr(type(store), "insert", lambda self, spec, *a, **kw: (jobs_run.append(spec.name), insert(self, spec, *a, **kw)))
+    assert files.load_manifest(store, manifest, "t", multi_line=True) == len(manifest) > 1
+    assert jobs_run == ["t", files.PROGRESS.name]
+    assert {r.path: r.n_rows for r in store.table(files.PROGRESS).collect()}.keys() == set(manifest)
+    assert rows(files.raw_rows(store, "t")) == sorted(VALUES, key=lambda r: r[0])
+
+
 def test_quarantine_is_stored(spark, sf0001):
     kept = jobs.typed_applications(spark, sf0001).count()
     assert jobs.rejected_applications(spark, sf0001).count() == raw_applications(spark, sf0001).count() - kept
