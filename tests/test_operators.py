@@ -67,6 +67,16 @@ def test_int_and_money_parsing(spark):
     assert got == ["2.35", "-2.35", None, None, None, None]
 
 
+def test_plain_and_odd_number_texts_parse_by_the_same_rules(spark):
+    ints = {"7": 7, "7.0": 7, "-7.0": -7, "+7": 7, "007": 7, "-0": 0, "7.00": 7, "7 .0": None, "7.0.0": None, ".0": None, "7.": None, " 7.0 ": 7, "7\x00": None, "-2147483648.0": -(2**31), "2147483648.0": None}
+    money = {"7": "7.00", "7.5": "7.50", "7.25": "7.25", "-7.5": "-7.50", "7.255": "7.26", ".5": None, "7.": None, "1e2": None, "7.25\x00": None, " 7.5 ": "7.50", "1234567890123456.7": "1234567890123456.70", "12345678901234567": None}
+    df = spark.createDataFrame([(t,) for t in ints | money], "x string")
+    got = {r.x: r for r in df.select("x", ps.safe_int("x").alias("i"), ps.safe_int("x", strict=True).alias("s"), ps.safe_money("x").cast("string").alias("m")).collect()}
+    assert {t: got[t].i for t in ints} == ints
+    assert {t: got[t].s for t in ints} == {t: None if "." in t else v for t, v in ints.items()}
+    assert {t: got[t].m for t in money} == money
+
+
 def test_missing_tokens_exact(spark):
     vals = [("NA",), (" NA",), ("na",), ("none",), ("None",), ("",), ("#N/A N/A",), (None,)]
     df = spark.createDataFrame(vals, "x string")
