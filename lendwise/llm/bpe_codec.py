@@ -18,6 +18,7 @@ from math import inf
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 # A worker forgets its words beyond this many, which bounds its memory at about 200 MB.
 MAX_CACHED_WORDS = 400_000
 
-# A word's ids, the same as decimal numbers joined by commas, and the bytes that they decode to.
-type Word = tuple[tuple[int, ...], str, bytes]
+type Ids = tuple[int, ...]
 
 
 def _byte_letters() -> dict[str, str]:
@@ -63,7 +63,7 @@ class ByteCodec:
         self.encoder = PrefixEncoder(self.ids, lambda a, b: ranks.get((a, b), inf))
         self.words = regex.compile(WORD_PATTERN)
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, Word] = {}
+        self.known: dict = {}
 
     def split(self, text: str) -> list[str]:
         """Words and special tokens of ``text`` in order."""
@@ -81,12 +81,12 @@ class ByteCodec:
         for word, path in self.encoder.states(new):
             self.known[new[word]] = self.word(tuple([self.ids[t] for t in tokens(path[-1])]))
 
-    def word(self, ids: tuple[int, ...]) -> Word:
+    def word(self, ids: Ids) -> Ids:
         """What is remembered of a word."""
-        return ids, ",".join(map(str, ids)), b"".join([self.bytes_of[i] for i in ids])
+        return ids
 
-    def words_of(self, texts: Iterable[str]) -> Iterator[list[Word]]:
-        """The encoded words of each text."""
+    def words_of(self, texts: Iterable[str]) -> Iterator[list]:
+        """What is remembered of the words of each text."""
         for group in in_groups(texts):
             split = [self.split(t) for t in group]
             self.learn(set(chain.from_iterable(split)))
@@ -96,24 +96,32 @@ class ByteCodec:
     def encode(self, texts: Iterable[str]) -> Iterator[list[int]]:
         """The ids of each text."""
         for words in self.words_of(texts):
-            yield [i for ids, _, _ in words for i in ids]
+            yield list(chain.from_iterable(words))
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of a sequence of ids; bytes that are not valid UTF-8 become U+FFFD."""
+        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+
+
+class DigestCodec(ByteCodec):
+    """Remembers of each word what digests are made of, which takes more memory than its ids."""
+
+    def word(self, ids: Ids) -> tuple[str, bytes]:
+        """The ids as decimal numbers joined by commas, and the bytes that they decode to."""
+        return ",".join(map(str, ids)), b"".join([self.bytes_of[i] for i in ids])
 
     def digests(self, texts: Iterable[str]) -> Iterator[tuple[int, str, str]]:
         """Per text, the number of its ids, their SHA-256 and that of the text they decode to."""
         for words in self.words_of(texts):
-            ids = ",".join([w[1] for w in words])
-            decoded = b"".join([w[2] for w in words]).decode("utf-8", "replace")
+            ids = ",".join([w[0] for w in words])
+            decoded = b"".join([w[1] for w in words]).decode("utf-8", "replace")
             yield ids.count(",") + 1 if words else 0, hashlib.sha256(ids.encode()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()
 
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of a sequence of ids; bytes that are not valid UTF-8 become U+FFFD."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
-
 
 @functools.cache
-def codec(path: str) -> ByteCodec:
+def codec[C: ByteCodec](path: str, kind: type[C] = ByteCodec) -> C:
     """The codec of a vocabulary file, loaded once in each Python process."""
-    return ByteCodec(path)
+    return kind(path)
 
 
 def default_vocabulary(name: str = VOCABULARY) -> str:
@@ -121,13 +129,23 @@ def default_vocabulary(name: str = VOCABULARY) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def encode_batch(texts: pa.Array, path: str) -> Iterator[pa.Array]:
+    """The token ids of a batch in order, in parts of about a million characters of text.
+
+    A batch can hold thousands of long texts, so neither all of its strings nor all of its ids
+    are held at once.
+    """
+    for group in in_groups(text.as_py() for text in texts):
+        yield pa.array([np.array(ids, np.int32) for ids in codec(path).encode(group)], pa.list_(pa.int32()))
+
+
 def encode_column(text: str | Column, path: str) -> Column:
     """The token ids of a text column; NULL and empty texts give an empty array."""
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        # Arrays take a quarter of the memory of lists.
-        return pd.Series([np.array(ids, np.int32) for ids in codec(path).encode(texts)], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from encode_batch(batch, path)
 
     return encode(body(text))
 
@@ -152,7 +170,7 @@ def round_trip(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str
 
     @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(codec(path).digests(texts)), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        return pd.DataFrame(list(codec(path, DigestCodec).digests(texts)), columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col(id_col).alias("doc_id"), digests(body(text_col)).alias("_d")).select("doc_id", "_d.*")
 

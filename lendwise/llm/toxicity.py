@@ -26,6 +26,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -250,9 +251,10 @@ def labelled_sentences(docs: DataFrame, labels: DataFrame, toxic_texts: int = TO
 def score_column(text: str | Column, model: ToxicityModel) -> Column:
     """The toxicity of a text column, from 0 to 1; NULL counts as empty."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(scorer(model).score(texts))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # Texts become Python strings one group at a time, not all of a batch at once.
+        return pa.array(scorer(model).score(text.as_py() for text in texts))
 
     return score(body(text))
 

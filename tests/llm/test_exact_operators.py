@@ -7,6 +7,7 @@ import os
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,13 @@ def test_byte_codec_matches_the_library(spark, texts):
     assert bpe_codec.codec(path).decode([bpe_codec.codec(path).ids["\xc3"]]) == "�"
 
 
+def test_token_ids_of_a_batch_leave_in_parts():
+    path, texts = bpe_codec.default_vocabulary(), ["one two " * 100_000, "", "three " * 100_000, "four"]
+    parts = [part.to_pylist() for part in bpe_codec.encode_batch(pa.array(texts), path)]
+    assert [len(part) for part in parts] == [3, 1]
+    assert [ids for part in parts for ids in part] == list(bpe_codec.codec(path).encode(texts))
+
+
 def test_token_counts_match_the_library_at_every_prefix(spark, texts):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.MODEL)
